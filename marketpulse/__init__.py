@@ -7,3 +7,17 @@ step is a DataFrame transformation that Catalyst plans and Spark executes.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python code that runs inside Spark tasks (vectorized UDFs, grouped-map
+    # functions, stream state handlers) is sent to executors by value, so the
+    # executors need no installed copy of this package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
