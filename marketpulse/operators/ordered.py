@@ -46,11 +46,15 @@ def previous_row(df: DataFrame, key: list[str], order: list[str], carry: list[st
 
 
 def max_before(df: DataFrame, key: list[str], order_col: str, value_col: str, out_col: str,
-               bucket: Column) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over rows of the key with a strictly smaller ``order_col``."""
+               bucket: Column, inclusive: bool = False) -> DataFrame:
+    """Add ``out_col`` = max of ``value_col`` over rows of the key with a smaller ``order_col``.
+
+    Strictly smaller by default; with ``inclusive`` rows with an equal
+    ``order_col`` count too.
+    """
     b = "_bucket"
     d = df.withColumn(b, bucket).withColumn("_ord", F.unix_micros(F.col(order_col)))
-    w = Window.partitionBy(*key, b).orderBy("_ord").rangeBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*key, b).orderBy("_ord").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = d.withColumn("_local", F.max(value_col).over(w))
     per_bucket = d.groupBy(*key, b).agg(F.max(value_col).alias("_bmax"))
     wb = Window.partitionBy(*key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)

@@ -252,3 +252,112 @@ def trending_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("day").orderBy(F.col("n_items").desc(), F.col("term"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)
             .select("day", F.col("rank").cast("int").alias("rank"), "term", "n_items"))
+
+
+def approx_distinct_stories_per_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stories per feed and UTC poll day (HyperLogLog++, 1% target error)."""
+    t = Tables(spark, data_dir)
+    occ = _valid_occurrences(t.feed_payloads)
+    return (occ.groupBy("feed_ord", utc_day(F.col("retrieved_at")).alias("day"))
+            .agg(F.approx_count_distinct("news_id", rsd=0.01).cast("double").alias("approx_distinct"),
+                 F.count(F.lit(1)).alias("n_occurrences")))
+
+
+def approx_heavy_hitter_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent headline terms over all stories, counted once per story.
+
+    Counting runs as a partial-then-final aggregation on the term, so the
+    counts are exact (a zero-error bound) while each task ships only its
+    distinct terms; only the top ``k`` rows are ranked.
+    """
+    t = Tables(spark, data_dir)
+    counts = story_terms(distinct_stories(t.feed_payloads)).groupBy("term").agg(
+        F.count(F.lit(1)).alias("est_count"))
+    w = Window.orderBy(F.col("est_count").desc(), F.col("term"))
+    top = counts.orderBy(F.col("est_count").desc(), F.col("term")).limit(k)
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "est_count")
+
+
+#: Shingles are runs of this many consecutive words.
+SHINGLE_WORDS = 3
+
+
+def shingles(text):
+    """Distinct runs of three consecutive words (letters and digits) of the lower-cased text."""
+    words = alnum_terms(text)
+    n = F.size(words) - SHINGLE_WORDS
+    runs = F.transform(F.sequence(F.lit(0), n), lambda i: F.concat_ws(
+        " ", *[F.get(words, i + j) for j in range(SHINGLE_WORDS)]))
+    return F.when(n >= 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+
+
+def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataFrame:
+    """Pairs of stories whose description shingle sets have Jaccard >= threshold_tenths / 10.
+
+    Exact all-pairs similarity join by prefix filtering: shingles of every
+    story are put in one global order (by hash), and two sets with Jaccard
+    >= t always share one of the first ``n - ceil(t * n) + 1`` shingles of
+    each.  Candidates come from an equi-join on those prefix shingles, and the
+    Jaccard index of each candidate is then computed exactly.
+    """
+    s = stories.select("news_id", shingles(F.col("description")).alias("sh")).where(F.size("sh") > 0)
+    n = F.size("sh")
+    # ceil(t * n) in integers: (t10 * n + 9) div 10.
+    keep = n - F.floor((n * threshold_tenths + 9) / 10).cast("int") + 1
+    ordered_sh = F.transform(F.sort_array(F.transform("sh", lambda x: F.struct(F.xxhash64(x).alias("h"),
+                                                                               x.alias("s")))),
+                             lambda p: p["s"])
+    prefix = s.select("news_id", "sh", F.explode(F.slice(ordered_sh, 1, keep)).alias("tok"))
+    a = prefix.select(F.col("news_id").alias("news_id_a"), F.col("sh").alias("sa"), "tok")
+    b = prefix.select(F.col("news_id").alias("news_id_b"), F.col("sh").alias("sb"), "tok")
+    cand = a.join(b, "tok").where(F.col("news_id_a") < F.col("news_id_b"))
+    inter = F.size(F.array_intersect("sa", "sb"))
+    jac = inter / (F.size("sa") + F.size("sb") - inter)
+    # A pair sharing several prefix shingles is found once per shingle.
+    return (cand.select("news_id_a", "news_id_b", jac.alias("jaccard"))
+            .where(F.col("jaccard") * 10 >= threshold_tenths)
+            .dropDuplicates(["news_id_a", "news_id_b"]))
+
+
+def near_duplicate_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct stories whose descriptions are near copies (Jaccard >= 0.9)."""
+    t = Tables(spark, data_dir)
+    return near_duplicate_pairs(distinct_stories(t.feed_payloads))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Smallest-label propagation over an undirected edge list (src, dst) until labels settle.
+
+    Each round is one join and one aggregation; the labels are checkpointed
+    to the session's checkpoint folder every round so lineage stays short.
+    """
+    from marketpulse.session import checkpoint_dir
+    spark = edges.sparkSession
+    checkpoint_dir(spark)
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
+    for _ in range(max_rounds):
+        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
+                   .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
+        new = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
+               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
+        labels = new
+        if changed.limit(1).count() == 0:
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed companies grouped into clusters connected by stories naming them together."""
+    t = Tables(spark, data_dir)
+    stories = tagged_stories(t.feed_payloads, t.aliases)
+    nodes = stories.select(F.explode("related_companies").alias("node")).distinct()
+    pairs = cooccurrence_pairs(stories).select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst")).distinct()
+    labels = connected_components(pairs, nodes)
+    degree = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
+              .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
+    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(size, "label").join(degree, "node", "left")
+            .select(F.col("node").alias("ticker"), F.col("label").alias("component"), "component_size",
+                    F.coalesce("degree", F.lit(0)).cast("long").alias("degree")))

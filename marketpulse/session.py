@@ -37,9 +37,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for job state and checkpoints that the cluster names.
+
+    Read from ``spark.checkpoint.dir``.  Only a local session without one gets
+    a fresh folder of its own; on a cluster the setting is required.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir() or None
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    import tempfile
+    value = tempfile.mkdtemp(prefix="marketpulse-state-")
+    spark.conf.set("spark.checkpoint.dir", value)
+    spark.sparkContext.setCheckpointDir(value)
+    return value
