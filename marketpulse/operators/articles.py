@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketpulse.sources.tables import spread_for_parsing
+
 #: Containers tried in this order; the first one matching anything wins.
 #: ``div.x`` means a div having class ``x`` among its classes.
 SELECTORS = ["div.article_content", "div.content_wrapper", "div.article-body", "article", "div.story-content"]
@@ -162,7 +164,7 @@ def download_ok(pages: DataFrame) -> Column:
 def extracted_pages(pages: DataFrame) -> DataFrame:
     """Every successful download with ``source``, ``text`` and ``text_length``."""
     ok = pages.where(download_ok(pages)).select("page_id", "url", "html")
-    return with_text(ok)
+    return with_text(spread_for_parsing(ok))
 
 
 def with_text(pages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.text import first_word_run, keyword_pattern, news_id, word_runs
 from marketpulse.functions.times import iso_micros
+from marketpulse.sources.tables import spread_for_parsing
 
 #: The parts of an RSS 2.0 body the jobs read.  Children are arrays so that the
 #: first of several same-named children can be taken.
@@ -37,7 +38,7 @@ def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
     A body is readable when it is not null, is well-formed XML and its root
     element is ``rss``.  Unreadable bodies keep a null ``items``.
     """
-    parsed = payloads.select(*PAYLOAD_COLUMNS, "body",
+    parsed = spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, "body",
                              F.from_xml("body", FEED_SCHEMA, XML_OPTIONS).alias("_x"))
     channel = F.col("_x.channel")
     malformed = F.from_xml("body", CORRUPT_SCHEMA, CORRUPT_OPTIONS)["_corrupt_record"].isNotNull()

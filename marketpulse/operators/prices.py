@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.schemas import PRICE_HISTORY
+from marketpulse.sources.tables import spread_for_parsing
 
 #: The only dataset metric that holds prices; compared exactly.
 PRICE_METRIC = "Price"
@@ -47,7 +48,7 @@ def history_cells(payloads: DataFrame) -> DataFrame:
     datasets = F.try_variant_get(v, "$.datasets", "array<variant>")
     first_price = F.get(F.filter(datasets, _is_price_dataset), 0)
     values = F.try_variant_get(first_price, "$.values", "array<variant>")
-    rows = (payloads.where(F.col("status_code") == 200)
+    rows = (spread_for_parsing(payloads.where(F.col("status_code") == 200))
             .select("request_id", "stock_name", "fetched_at", values.alias("_values"))
             .select("request_id", "stock_name", "fetched_at",
                     F.posexplode("_values").alias("pos", "_el")))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.functions.times import iso_compact
+from marketpulse.sources.tables import spread_for_parsing
 
 ERR_MAX_RETRIES = "Max retries exceeded"
 ERR_BAD_BODY = "Bad quote body"
@@ -53,7 +54,7 @@ def resolve_outcomes(payloads: DataFrame) -> DataFrame:
     earliest attempt).  Grouping is by ``fetch_id``, which holds at most a
     few attempts, so a hot symbol does not concentrate work.
     """
-    p = distinct_payloads(payloads).select(
+    p = spread_for_parsing(distinct_payloads(payloads)).select(
         "fetch_id", "symbol", "attempt", "body", "fetched_at", "landed_at", "payload_id",
         ((F.col("status_code") == 200) & F.try_parse_json("body").isNotNull()).alias("_ok"))
     ok_attempt = F.when(F.coalesce(F.col("_ok"), F.lit(False)), F.col("attempt"))
@@ -63,10 +64,13 @@ def resolve_outcomes(payloads: DataFrame) -> DataFrame:
         F.min_by(decider, ok_attempt).alias("_d"),
         F.countDistinct("attempt").cast("int").alias("attempts"),
         F.min_by("fetched_at", "attempt").alias("first_fetched_at"))
+    # The deciding body is parsed once into columns; later expressions read them.
+    agg = agg.withColumn("_root", F.try_variant_get(F.try_parse_json(F.col("_d.body")), "$", "map<string,variant>"))
+    agg = agg.withColumn("_cp", F.try_variant_get(F.col("_root")["currentPrice"], "$", "map<string,variant>"))
     body = F.col("_d.body")
-    root = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    root = F.col("_root")
     has_cp = F.map_contains_key(root, "currentPrice")
-    cp = F.try_variant_get(root["currentPrice"], "$", "map<string,variant>")
+    cp = F.col("_cp")
     decided = F.col("_d").isNotNull()
     success = decided & root.isNotNull() & (~has_cp | cp.isNotNull())
     error = (F.when(~decided, F.lit(ERR_MAX_RETRIES))

@@ -48,13 +48,12 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def predictions(response: Column) -> Column:
-    """The reply's prediction list as ``array<variant>``, or null when it has none.
+def predictions(v: Column) -> Column:
+    """The prediction list of a parsed reply ``v`` as ``array<variant>``, or null when it has none.
 
     A list whose first element is a list gives that first list; any other
     list gives itself; an object with a ``label`` gives a one-element list.
     """
-    v = F.try_parse_json(response)
     arr = F.try_variant_get(v, "$", "array<variant>")
     first = F.get(arr, 0)
     obj = F.try_variant_get(v, "$", "map<string,variant>")
@@ -85,10 +84,9 @@ def standardize(replies: DataFrame, label_map: DataFrame) -> DataFrame:
     and otherwise loses every ``label_``.  Score is rounded half up; the
     band uses the unrounded score.
     """
-    preds = predictions(F.col("response"))
-    top = top_prediction(preds)
-    parsed = replies.select("*", F.try_parse_json("response").isNotNull().alias("_json"),
-                            top.alias("_top"))
+    parsed = replies.withColumn("_v", F.try_parse_json("response"))
+    parsed = parsed.withColumn("_json", F.col("_v").isNotNull()).withColumn("_preds", predictions(F.col("_v")))
+    parsed = parsed.withColumn("_top", top_prediction(F.col("_preds"))).drop("_v", "_preds")
     folded = F.when(F.col("label_case") == "upper", F.upper("_top.label")).otherwise(F.lower("_top.label"))
     ok = (F.col("reply_error").isNull() & F.col("_top").isNotNull()
           & F.col("_top.label").isNotNull() & F.col("_top.score").isNotNull())

@@ -282,13 +282,18 @@ def approx_heavy_hitter_terms(spark: SparkSession, data_dir: str, k: int = 20) -
 SHINGLE_WORDS = 3
 
 
-def shingles(text):
-    """Distinct runs of three consecutive words (letters and digits) of the lower-cased text."""
-    words = alnum_terms(text)
-    n = F.size(words) - SHINGLE_WORDS
-    runs = F.transform(F.sequence(F.lit(0), n), lambda i: F.concat_ws(
-        " ", *[F.get(words, i + j) for j in range(SHINGLE_WORDS)]))
-    return F.when(n >= 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+def shingles(words):
+    """Distinct runs of three consecutive words of a word array.
+
+    The array is zipped with itself shifted by one and two places, so the
+    lambda only reads its own element (an expression inside a lambda would be
+    evaluated once per element).
+    """
+    big = 1 << 30
+    zipped = F.arrays_zip(words, F.slice(words, 2, big), F.slice(words, 3, big))
+    full = F.filter(zipped, lambda z: z.getField("2").isNotNull())
+    return F.array_distinct(F.transform(full, lambda z: F.concat_ws(
+        " ", z.getField("0"), z.getField("1"), z.getField("2"))))
 
 
 def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataFrame:
@@ -300,7 +305,8 @@ def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataF
     each.  Candidates come from an equi-join on those prefix shingles, and the
     Jaccard index of each candidate is then computed exactly.
     """
-    s = stories.select("news_id", shingles(F.col("description")).alias("sh")).where(F.size("sh") > 0)
+    s = (stories.select("news_id", shingles(alnum_terms(F.col("description"))).alias("sh"))
+         .where(F.size("sh") > 0))
     n = F.size("sh")
     # ceil(t * n) in integers: (t10 * n + 9) div 10.
     keep = n - F.floor((n * threshold_tenths + 9) / 10).cast("int") + 1
@@ -354,7 +360,8 @@ def cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     stories = tagged_stories(t.feed_payloads, t.aliases)
     nodes = stories.select(F.explode("related_companies").alias("node")).distinct()
     pairs = cooccurrence_pairs(stories).select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst")).distinct()
-    labels = connected_components(pairs, nodes)
+    # Edges and nodes are small and reused by every round: cut their lineage once.
+    labels = connected_components(pairs.checkpoint(), nodes.checkpoint())
     degree = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
               .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

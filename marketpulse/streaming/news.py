@@ -60,7 +60,15 @@ def ingest_batch(spark: SparkSession, payloads: DataFrame, initial_seen: DataFra
     are materialized in the archive before the store they are checked against
     is written.
     """
-    occ = feeds.feed_item_occurrences(payloads)
+    # The batch's items feed several writes; parse them once.
+    occ = feeds.feed_item_occurrences(payloads).persist()
+    try:
+        return _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id, ingestion_ts)
+    finally:
+        occ.unpersist()
+
+
+def _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id, ingestion_ts) -> int:
     stores.write_batch(feeds.quarantine_rows(payloads, occ), store.quarantine, batch_id)
     first = feeds.first_occurrences(feeds.valid_items(occ))
     if initial_seen is not None:
@@ -70,15 +78,19 @@ def ingest_batch(spark: SparkSession, payloads: DataFrame, initial_seen: DataFra
     fresh = (first.join(prior, "news_id", "left")
              .where(F.col("_prior").isNull() | (F.struct("payload_id", "item_pos") < F.col("_prior")))
              .drop("_prior"))
-    tagged = feeds.tag_items(fresh, aliases).select(*[f.name for f in STORE_SCHEMA.fields])
-    n = stores.append_archive(tagged.drop("payload_id", "item_pos"), store.archive, ingestion_ts, batch_id)
-    archived = stores.read_log(spark, store.archive, schemas.NEWS)
-    if n:
-        batch_rows = (archived.where(F.col(stores.BATCH) == batch_id).drop(stores.BATCH)
-                      .join(tagged.select("news_id", "payload_id", "item_pos"), "news_id"))
-        stores.write_batch(batch_rows.select(*[f.name for f in STORE_SCHEMA.fields]), store.store, batch_id)
-        stores.write_batch(batch_rows.select("news_id", "retrieved_at"), store.seen, batch_id)
-    return n
+    tagged = feeds.tag_items(fresh, aliases).select(*[f.name for f in STORE_SCHEMA.fields]).persist()
+    try:
+        n = stores.append_archive(tagged.drop("payload_id", "item_pos"), store.archive, ingestion_ts, batch_id)
+        if n:
+            # Store and seen-set rows are read back from the archive just written.
+            archived = stores.read_log(spark, store.archive, schemas.NEWS)
+            batch_rows = (archived.where(F.col(stores.BATCH) == batch_id).drop(stores.BATCH)
+                          .join(tagged.select("news_id", "payload_id", "item_pos"), "news_id"))
+            stores.write_batch(batch_rows.select(*[f.name for f in STORE_SCHEMA.fields]), store.store, batch_id)
+            stores.write_batch(batch_rows.select("news_id", "retrieved_at"), store.seen, batch_id)
+        return n
+    finally:
+        tagged.unpersist()
 
 
 def run_news_poll(spark: SparkSession, payloads: DataFrame, seen: DataFrame, aliases: DataFrame,
