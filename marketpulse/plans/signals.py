@@ -143,3 +143,19 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_items", zero).alias("n_items"),
                     F.coalesce("n_verdicts", zero).alias("n_verdicts"),
                     "last_quote"))
+
+
+def quote_vs_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's last live quote of a day against the stored daily price of that day."""
+    from marketpulse.functions.text import decimal_text_value, is_positive_decimal_text
+    from marketpulse.plans.quotes import daily_close_frame
+    t = Tables(spark, data_dir)
+    close = daily_close_frame(quotes.store_latest(quotes.resolve_outcomes(t.quote_payloads)))
+    close = close.where(is_positive_decimal_text(F.col("nse_price"))).select(
+        "symbol", F.col("day").alias("date"), decimal_text_value(F.col("nse_price")).alias("nse"))
+    hist = prices.latest_per_day(prices.price_rows(prices.history_cells(t.history_payloads))).select(
+        F.col("stock_name").alias("symbol"), "date", F.col("price").alias("history_price"))
+    j = close.join(hist, ["symbol", "date"])
+    return j.select("symbol", "date", "nse", "history_price",
+                    F.abs(F.col("nse") - F.col("history_price")).alias("abs_diff"),
+                    F.when(F.col("history_price") != 0, F.col("nse") / F.col("history_price") - 1).alias("rel_diff"))

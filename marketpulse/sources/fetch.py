@@ -43,7 +43,7 @@ ERR_MAX_RETRIES = "Max retries exceeded"
 
 @dataclasses.dataclass(frozen=True)
 class RetryPolicy:
-    """Up to ``max_attempts`` tries; after a failed try ``n`` (1-based) wait ``base_delay_s * 2**n``.
+    """Up to ``max_attempts`` tries; after a failed try ``n`` (1-based) wait ``base_delay_s * 2**(n-1)``.
 
     A try fails on a network error or a status other than ``ok_status``.
     There is no wait after the last try.
@@ -54,7 +54,7 @@ class RetryPolicy:
     ok_status: int = 200
 
     def delay(self, attempt: int) -> float:
-        return self.base_delay_s * (2 ** attempt)
+        return self.base_delay_s * (2 ** (attempt - 1))
 
 
 #: Sources and their request defaults, as the jobs send them.
