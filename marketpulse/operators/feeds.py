@@ -33,20 +33,18 @@ PAYLOAD_COLUMNS = ["payload_id", "feed_ord", "feed_url", "fetched_at"]
 
 
 def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
-    """One row per payload with ``body_ok`` and the parsed ``items`` array.
+    """One row per payload with ``body_ok``: the body is not null, well-formed and rooted at ``rss``.
 
-    A body is readable when it is not null, is well-formed XML and its root
-    element is ``rss``.  Unreadable bodies keep a null ``items``.
+    A body with a channel is well-formed; only bodies without one get the
+    second, narrow parse that tells a malformed document from one that has
+    no channel.
     """
-    parsed = spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, "body",
-                             F.from_xml("body", FEED_SCHEMA, XML_OPTIONS).alias("_x"))
-    channel = F.col("_x.channel")
-    malformed = F.from_xml("body", CORRUPT_SCHEMA, CORRUPT_OPTIONS)["_corrupt_record"].isNotNull()
+    body = F.col("body")
+    channel = F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]
+    malformed = F.from_xml(body, CORRUPT_SCHEMA, CORRUPT_OPTIONS)["_corrupt_record"].isNotNull()
     well_formed = F.when(channel.isNotNull(), F.lit(True)).otherwise(~malformed)
-    body_ok = F.coalesce(F.col("body").isNotNull() & F.col("body").rlike(RSS_ROOT) & well_formed,
-                         F.lit(False))
-    return parsed.select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"),
-                         F.when(body_ok, channel["item"]).alias("items"))
+    body_ok = F.coalesce(body.isNotNull() & body.rlike(RSS_ROOT) & well_formed, F.lit(False))
+    return spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"))
 
 
 def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
@@ -55,10 +53,12 @@ def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
     ``item_pos`` is the 0-based position among the body's ``channel/item``
     elements.  ``reason`` is null for a valid item, ``no_link`` when the link
     is missing or empty, else ``missing_field`` when a title, pubDate or
-    description element is missing.
+    description element is missing.  Each body is parsed once: a malformed
+    body has no channel, so its item list is null and it yields no rows.
     """
-    bodies = parse_feed_bodies(payloads).where("body_ok")
-    occ = bodies.select(*PAYLOAD_COLUMNS, F.posexplode("items").alias("item_pos", "_it"))
+    body = F.col("body")
+    items = F.when(body.rlike(RSS_ROOT), F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]["item"])
+    occ = spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, F.posexplode(items).alias("item_pos", "_it"))
     title, link, pub, desc = (F.get(F.col("_it")[name], 0)
                               for name in ("title", "link", "pubDate", "description"))
     reason = (F.when(link.isNull() | (link == ""), F.lit(REASON_NO_LINK))

@@ -146,7 +146,10 @@ def price_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     g = (latest.rollup("stock_name", "year", "month")
          .agg(F.grouping_id().alias("_gid"),
               F.count(F.lit(1)).alias("n_days"),
-              F.min_by("price", "date").alias("first_price"), F.max_by("price", "date").alias("last_price"),
+              # Ties on a date (only possible in the overall row) go to the smaller,
+              # respectively larger, stock name, so the result is deterministic.
+              F.min_by("price", F.struct("date", "stock_name")).alias("first_price"),
+              F.max_by("price", F.struct("date", "stock_name")).alias("last_price"),
               F.min("price").alias("min_price"), F.max("price").alias("max_price"),
               F.avg("price").alias("avg_price")))
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 3, "stock").when(F.col("_gid") == 7, "all")

@@ -314,3 +314,42 @@ def test_ensemble_and_llm_report(spark, sf001):
     for rid, g in got.items():
         if g.status != "scored":
             assert rep[rid].status == "error" and rep[rid].text_length is None
+
+
+def _quarantine(folder):
+    rows = []
+    for r in brute._rows(brute.table(folder, "feed_payloads")):
+        items = brute.feed_items(r["body"])
+        if items is None:
+            rows.append((r["payload_id"], -1, r["feed_ord"], "bad_body", None))
+            continue
+        for pos, title, link, pub, desc in items:
+            if link is None or link == "":
+                rows.append((r["payload_id"], pos, r["feed_ord"], "no_link", link))
+            elif title is None or pub is None or desc is None:
+                rows.append((r["payload_id"], pos, r["feed_ord"], "missing_field", link))
+    return rows
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_feed_quarantine_and_health(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    q = _quarantine(folder)
+    assert _spark_rows(news.feed_item_quarantine(spark, folder), ["payload_id", "item_pos", "feed_ord", "reason", "link"]) \
+        == _set(q)
+    payloads = brute.table(folder, "feed_payloads")
+    occ = brute.valid_occurrences(folder)
+    best = brute.first_occurrences(list(occ))
+    seen = set(brute.table(folder, "seen_news").news_id)
+    rows = []
+    for f, g in payloads.groupby("feed_ord"):
+        ids = set(g.payload_id)
+        n_items = sum(len(brute.feed_items(b) or []) for b in g.body.where(g.body.notna(), None))
+        rows.append((f, g.feed_url.iloc[0], len(g), sum(1 for x in q if x[0] in ids and x[3] == "bad_body"),
+                     n_items, sum(1 for x in q if x[0] in ids and x[3] != "bad_body"),
+                     len({o["news_id"] for o in occ if o["feed_ord"] == f}),
+                     sum(1 for k, o in best.items() if o["feed_ord"] == f and k not in seen),
+                     g.fetched_at.min(), g.fetched_at.max()))
+    cols = ["feed_ord", "feed_url", "n_polls", "n_bad_body", "n_item_rows", "n_rejected", "n_distinct", "n_new",
+            "first_poll", "last_poll"]
+    assert _spark_rows(news.feed_health(spark, folder), cols) == _set(rows)
