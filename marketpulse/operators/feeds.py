@@ -166,8 +166,56 @@ def collect_tags(matches: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("keyword")).alias("matched_keywords"))
 
 
-def tag_items(items: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add ``related_companies`` and ``matched_keywords`` (empty arrays when nothing matches)."""
+#: Largest alias list tagged inside each row (as a literal keyword map); longer
+#: lists are tagged with the equi-join of :func:`keyword_matches`.
+MAX_INLINE_KEYWORDS = 5000
+
+
+def tag_items(items: DataFrame, aliases: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
+    """Add ``related_companies`` and ``matched_keywords`` (empty arrays when nothing matches).
+
+    The alias list is reference data.  When it holds at most ``max_inline``
+    keywords it is read once and looked up inside each row, with no join or
+    shuffle; otherwise tags come from :func:`keyword_matches`.
+    """
+    kw = aliases.select("keyword", "symbol", first_word_run(F.col("keyword")).alias("tok"),
+                        keyword_pattern(F.col("keyword")).alias("pat"))
+    rows = kw.limit(max_inline + 1).collect()
+    if len(rows) > max_inline:
+        return _tag_by_join(items, aliases)
+    return _tag_inline(items, rows)
+
+
+def _literal_keyword(r) -> Column:
+    return F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.symbol).cast("string").alias("symbol"),
+                    F.lit(r.pat).alias("pat"))
+
+
+def _tag_inline(items: DataFrame, rows: list) -> DataFrame:
+    by_tok: dict[str, list] = {}
+    for r in rows:
+        by_tok.setdefault(r.tok, []).append(r)
+    kw_type = "array<struct<keyword:string,symbol:string,pat:string>>"
+    keyed = {t: rs for t, rs in by_tok.items() if t != ""}
+    kw_map = (F.create_map(*[x for t, rs in keyed.items() for x in (F.lit(t), F.array(*map(_literal_keyword, rs)))])
+              if keyed else F.create_map().cast(f"map<string,{kw_type}>"))
+    unkeyed = F.array(*map(_literal_keyword, by_tok.get("", []))).cast(kw_type)
+    text = F.col("_text")
+    x = items.withColumn("_text", tag_text(F.col("title"), F.col("description")))
+    x = x.withColumn("_toks", F.array_distinct(word_runs(text)))
+    found = F.flatten(F.transform("_toks", lambda t: F.coalesce(F.try_element_at(kw_map, t),
+                                                               F.array().cast(kw_type))))
+    loose = F.filter(unkeyed, lambda c: F.contains(text, c["keyword"]))
+    x = x.withColumn("_cand", F.concat(found, loose))
+    matched = F.filter("_cand", lambda c: F.regexp_like(text, c["pat"]))
+    x = x.withColumn("_m", matched)
+    symbols = F.filter(F.transform("_m", lambda c: c["symbol"]), lambda v: v.isNotNull())
+    return (x.withColumn("related_companies", F.sort_array(F.array_distinct(symbols)))
+            .withColumn("matched_keywords", F.sort_array(F.array_distinct(F.transform("_m", lambda c: c["keyword"]))))
+            .drop("_text", "_toks", "_cand", "_m"))
+
+
+def _tag_by_join(items: DataFrame, aliases: DataFrame) -> DataFrame:
     tags = collect_tags(keyword_matches(items, aliases))
     empty = F.array().cast("array<string>")
     return (items.join(tags, "news_id", "left")

@@ -248,3 +248,13 @@ def test_fetch_retry_policy(spark):
     assert a == [(1, 500), (2, 429), (3, 200)]
     assert b == [(1, "refused"), (2, "refused"), (3, "refused")]
     assert [fetch.RetryPolicy().delay(n) for n in (1, 2, 3)] == [2.0, 4.0, 8.0]
+
+
+def test_tagging_paths_agree(spark, small):
+    t = Tables(spark, small)
+    stories = news.distinct_stories(t.feed_payloads).select("news_id", "title", "description")
+    from marketpulse.operators import feeds
+    inline = feeds.tag_items(stories, t.aliases)
+    joined = feeds.tag_items(stories, t.aliases, max_inline=0)
+    cols = ["news_id", "related_companies", "matched_keywords"]
+    assert sorted(map(tuple, inline.select(*cols).collect())) == sorted(map(tuple, joined.select(*cols).collect()))
