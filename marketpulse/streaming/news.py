@@ -73,8 +73,13 @@ def _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id,
     first = feeds.first_occurrences(feeds.valid_items(occ))
     if initial_seen is not None:
         first = feeds.unseen(first, initial_seen)
-    prior = stores.read_log(spark, store.store, STORE_SCHEMA, before_batch=batch_id) \
-        .groupBy("news_id").agg(F.min(F.struct("payload_id", "item_pos")).alias("_prior"))
+    # Only the stored rows of this batch's ids are aggregated: the log is
+    # semi-joined to the batch first, so the shuffle grows with the batch,
+    # not with the store's history.
+    logged = stores.read_log(spark, store.store, STORE_SCHEMA, before_batch=batch_id) \
+        .select("news_id", "payload_id", "item_pos")
+    prior = (logged.join(first.select("news_id"), "news_id", "left_semi")
+             .groupBy("news_id").agg(F.min(F.struct("payload_id", "item_pos")).alias("_prior")))
     fresh = (first.join(prior, "news_id", "left")
              .where(F.col("_prior").isNull() | (F.struct("payload_id", "item_pos") < F.col("_prior")))
              .drop("_prior"))
