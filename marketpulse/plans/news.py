@@ -299,30 +299,51 @@ def shingles(words):
 def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataFrame:
     """Pairs of stories whose description shingle sets have Jaccard >= threshold_tenths / 10.
 
-    Exact all-pairs similarity join by prefix filtering: shingles of every
-    story are put in one global order (by hash), and two sets with Jaccard
-    >= t always share one of the first ``n - ceil(t * n) + 1`` shingles of
-    each.  Candidates come from an equi-join on those prefix shingles, and the
-    Jaccard index of each candidate is then computed exactly.
+    ``stories`` holds one row per news_id.  Stories with the same shingle set (repeated copies of one text, however
+    many) are first collapsed to one set, named by its smallest news_id, so
+    the similarity work grows with the number of distinct texts.  Between
+    distinct sets this is an exact all-pairs similarity join by prefix
+    filtering: shingles are put in one global order (by hash), and two sets
+    with Jaccard >= t always share one of the first ``n - ceil(t * n) + 1``
+    shingles of each.  Candidates come from an equi-join on those prefix
+    shingles, and the Jaccard index of each candidate is computed exactly.
+    Set pairs are then expanded to the stories holding them, and stories of
+    one set pair with each other at Jaccard 1.
     """
-    s = (stories.select("news_id", shingles(alnum_terms(F.col("description"))).alias("sh"))
+    from marketpulse.session import checkpoint_dir
+    checkpoint_dir(stories.sparkSession)
+    s = (stories.select("news_id", F.sort_array(shingles(alnum_terms(F.col("description")))).alias("sh"))
          .where(F.size("sh") > 0))
+    # Each story's set and its set's name are written once to the checkpoint
+    # folder; the similarity join and both expansions read them from there.
+    keyed = s.join(s.groupBy("sh").agg(F.min("news_id").alias("set_id")), "sh").checkpoint()
+    sets = keyed.where(F.col("news_id") == F.col("set_id")).select("set_id", "sh")
+    members = keyed.select("news_id", "set_id")
     n = F.size("sh")
     # ceil(t * n) in integers: (t10 * n + 9) div 10.
     keep = n - F.floor((n * threshold_tenths + 9) / 10).cast("int") + 1
     ordered_sh = F.transform(F.sort_array(F.transform("sh", lambda x: F.struct(F.xxhash64(x).alias("h"),
                                                                                x.alias("s")))),
                              lambda p: p["s"])
-    prefix = s.select("news_id", "sh", F.explode(F.slice(ordered_sh, 1, keep)).alias("tok"))
-    a = prefix.select(F.col("news_id").alias("news_id_a"), F.col("sh").alias("sa"), "tok")
-    b = prefix.select(F.col("news_id").alias("news_id_b"), F.col("sh").alias("sb"), "tok")
-    cand = a.join(b, "tok").where(F.col("news_id_a") < F.col("news_id_b"))
+    prefix = sets.select("set_id", "sh", F.explode(F.slice(ordered_sh, 1, keep)).alias("tok"))
+    a = prefix.select(F.col("set_id").alias("set_a"), F.col("sh").alias("sa"), "tok")
+    b = prefix.select(F.col("set_id").alias("set_b"), F.col("sh").alias("sb"), "tok")
+    cand = a.join(b, "tok").where(F.col("set_a") < F.col("set_b"))
     inter = F.size(F.array_intersect("sa", "sb"))
     jac = inter / (F.size("sa") + F.size("sb") - inter)
     # A pair sharing several prefix shingles is found once per shingle.
-    return (cand.select("news_id_a", "news_id_b", jac.alias("jaccard"))
-            .where(F.col("jaccard") * 10 >= threshold_tenths)
-            .dropDuplicates(["news_id_a", "news_id_b"]))
+    similar = (cand.select("set_a", "set_b", jac.alias("jaccard"))
+               .where(F.col("jaccard") * 10 >= threshold_tenths)
+               .dropDuplicates(["set_a", "set_b"]))
+    ma = members.select(F.col("set_id").alias("set_a"), F.col("news_id").alias("_ia"))
+    mb = members.select(F.col("set_id").alias("set_b"), F.col("news_id").alias("_ib"))
+    across = (similar.join(ma, "set_a").join(mb, "set_b")
+              .select(F.least("_ia", "_ib").alias("news_id_a"), F.greatest("_ia", "_ib").alias("news_id_b"),
+                      "jaccard"))
+    within = (ma.join(mb, F.col("set_a") == F.col("set_b")).where(F.col("_ia") < F.col("_ib"))
+              .select(F.col("_ia").alias("news_id_a"), F.col("_ib").alias("news_id_b"),
+                      F.lit(1.0).alias("jaccard")))
+    return across.unionByName(within)
 
 
 def near_duplicate_stories(spark: SparkSession, data_dir: str) -> DataFrame:

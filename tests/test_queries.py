@@ -258,3 +258,25 @@ def test_tagging_paths_agree(spark, small):
     joined = feeds.tag_items(stories, t.aliases, max_inline=0)
     cols = ["news_id", "related_companies", "matched_keywords"]
     assert sorted(map(tuple, inline.select(*cols).collect())) == sorted(map(tuple, joined.select(*cols).collect()))
+
+
+def test_near_duplicates_with_repeated_texts(spark):
+    # Made-up descriptions: one text repeated many times, near copies of it, and unrelated texts.
+    base = " ".join(f"w{i}" for i in range(30))
+    rows = [(f"c{i:03d}", base) for i in range(25)]
+    rows += [("n1", base + " extra"), ("n2", "w0 w1 " + base), ("n3", base.replace("w15", "x15"))]
+    rows += [("u1", "one two three four"), ("u2", "one two"), ("u3", None), ("u4", "one two three four")]
+    df = spark.createDataFrame(rows, "news_id string, description string")
+    got = {(r.news_id_a, r.news_id_b): r.jaccard for r in news.near_duplicate_pairs(df).collect()}
+    sh = {k: _shingles(v or "") for k, v in rows}
+    sh = {k: v for k, v in sh.items() if v}
+    ids = sorted(sh)
+    want = {}
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            j = len(sh[a] & sh[b]) / len(sh[a] | sh[b])
+            if j >= 0.9:
+                want[(a, b)] = j
+    assert set(got) == set(want)
+    for k, j in want.items():
+        assert got[k] == pytest.approx(j)
