@@ -7,7 +7,7 @@ DataFrames so the same logic runs on streams' micro-batches and in tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.text import alnum_terms
@@ -84,26 +84,31 @@ def news_volume_by_ticker_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tickers named by the same story, with counts and first/last day."""
     t = Tables(spark, data_dir)
-    stories = tagged_stories(t.feed_payloads, t.aliases)
-    return cooccurrence_pairs(stories).groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return cooccurrence_counts(tagged_stories(t.feed_payloads, t.aliases))
+
+
+def ordered_pairs(values: Column) -> Column:
+    """Every pair (a, b) with a before b in a sorted array of distinct values, as struct(a, b)."""
+    idx = F.sequence(F.lit(0), F.size(values) - 1)
+    return F.flatten(F.transform(idx, lambda i: F.transform(
+        F.slice(values, i + 2, F.greatest(F.size(values) - i - 1, F.lit(0))),
+        lambda b: F.struct(F.get(values, i).alias("a"), b.alias("b")))))
 
 
-def cooccurrence_pairs(stories: DataFrame) -> DataFrame:
-    """(news_id, day, ticker_a, ticker_b) for each unordered ticker pair of one story.
+def cooccurrence_counts(stories: DataFrame) -> DataFrame:
+    """(ticker_a, ticker_b, n_items, first_day, last_day) over stories naming both tickers.
 
-    Pairs are formed inside each story's own sorted ticker list, so the work
-    per story is bounded by the number of companies it names.
+    Stories are first counted per (ticker list, day), with map-side partial
+    counts, so a list shared by many stories is one row before any pair is
+    formed; pairs come from each distinct list and carry its story count.
     """
     tick = F.col("related_companies")
-    idx = F.sequence(F.lit(0), F.size(tick) - 1)
-    pairs = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice(tick, i + 2, F.greatest(F.size(tick) - i - 1, F.lit(0))),
-        lambda b: F.struct(F.get(tick, i).alias("a"), b.alias("b")))))
-    return (stories.where(F.size(tick) >= 2)
-            .select("news_id", utc_day(F.col("first_seen")).alias("day"), F.explode(pairs).alias("_p"))
-            .select("news_id", "day", F.col("_p.a").alias("ticker_a"), F.col("_p.b").alias("ticker_b")))
+    lists = (stories.where(F.size(tick) >= 2)
+             .groupBy(tick.alias("tick"), utc_day(F.col("first_seen")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    return (lists.select(F.explode(ordered_pairs(F.col("tick"))).alias("_p"), "day", "n")
+            .groupBy(F.col("_p.a").alias("ticker_a"), F.col("_p.b").alias("ticker_b"))
+            .agg(F.sum("n").alias("n_items"), F.min("day").alias("first_day"), F.max("day").alias("last_day")))
 
 
 def alias_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,16 +182,14 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     carried = _valid_occurrences(t.feed_payloads).select("news_id", "feed_ord").distinct()
     per_feed = carried.groupBy("feed_ord").agg(F.count(F.lit(1)).alias("n"))
-    # Feeds of one story, as a sorted list; pairs are formed within that list.
-    lists = carried.groupBy("news_id").agg(F.sort_array(F.collect_list("feed_ord")).alias("f"))
-    f = F.col("f")
-    idx = F.sequence(F.lit(0), F.size(f) - 1)
-    pairs = F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice(f, i + 2, F.greatest(F.size(f) - i - 1, F.lit(0))),
-        lambda b: F.struct(F.get(f, i).alias("a"), b.alias("b")))))
-    shared = (lists.where(F.size(f) >= 2).select(F.explode(pairs).alias("p"))
+    # Feeds of one story, as a sorted list (bounded by the number of feeds).
+    # Stories are counted per distinct list first; pairs come from each list
+    # once and carry its story count.
+    lists = (carried.groupBy("news_id").agg(F.sort_array(F.collect_list("feed_ord")).alias("f"))
+             .where(F.size("f") >= 2).groupBy("f").agg(F.count(F.lit(1)).alias("n")))
+    shared = (lists.select(F.explode(ordered_pairs(F.col("f"))).alias("p"), "n")
               .groupBy(F.col("p.a").alias("feed_a"), F.col("p.b").alias("feed_b"))
-              .agg(F.count(F.lit(1)).alias("n_shared")))
+              .agg(F.sum("n").alias("n_shared")))
     a = per_feed.select(F.col("feed_ord").alias("feed_a"), F.col("n").alias("n_a"))
     b = per_feed.select(F.col("feed_ord").alias("feed_b"), F.col("n").alias("n_b"))
     return (shared.join(F.broadcast(a), "feed_a").join(F.broadcast(b), "feed_b")
@@ -380,7 +383,7 @@ def cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     stories = tagged_stories(t.feed_payloads, t.aliases)
     nodes = stories.select(F.explode("related_companies").alias("node")).distinct()
-    pairs = cooccurrence_pairs(stories).select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst")).distinct()
+    pairs = cooccurrence_counts(stories).select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst"))
     # Edges and nodes are small and reused by every round: cut their lineage once.
     labels = connected_components(pairs.checkpoint(), nodes.checkpoint())
     degree = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
