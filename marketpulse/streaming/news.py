@@ -42,13 +42,40 @@ class NewsStore:
         self.seen = os.path.join(root, "seen_news")
         self.archive = os.path.join(root, "news_archive")
         self.quarantine = os.path.join(root, "feed_quarantine")
+        self.compacted = os.path.join(root, "news_store_compacted")
+
+    def rows(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Stored rows of the batches before ``before_batch`` (all when None).
+
+        They are read from the newest snapshot older than ``before_batch``
+        plus the batches logged after it, so the read grows with the number
+        of stories and the recent batches, not with every batch ever written.
+        A replayed batch sees the same rows as its first run.
+        """
+        snaps = [b for b in stores.snapshot_batches(spark, self.compacted)
+                 if before_batch is None or b < before_batch]
+        log = stores.read_log(spark, self.store, STORE_SCHEMA, before_batch=before_batch)
+        if not snaps:
+            return log.drop(stores.BATCH)
+        snap = spark.read.schema(STORE_SCHEMA).parquet(stores.snapshot_path(self.compacted, snaps[-1]))
+        return snap.unionByName(log.where(F.col(stores.BATCH) > snaps[-1]).drop(stores.BATCH))
+
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        return stores.latest_by_key(rows, ["news_id"], [-F.col("payload_id"), -F.col("item_pos")])
 
     def view(self, spark: SparkSession) -> DataFrame:
         """Current news rows: per news_id, the earliest occurrence any batch stored."""
-        log = stores.read_log(spark, self.store, STORE_SCHEMA)
-        best = stores.latest_by_key(log.drop(stores.BATCH), ["news_id"],
-                                    [-F.col("payload_id"), -F.col("item_pos")])
-        return best.select(*feeds.NEWS_COLUMNS)
+        return self._earliest(self.rows(spark)).select(*feeds.NEWS_COLUMNS)
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> bool:
+        """Write the view over batches <= ``upto_batch`` (one row per story) as a snapshot.
+
+        Later reads start from the newest snapshot; the batch log itself is
+        kept.  Returns False when that snapshot already exists.
+        """
+        rows = self._earliest(self.rows(spark, before_batch=int(upto_batch) + 1))
+        return stores.write_snapshot(spark, rows.select(*[f.name for f in STORE_SCHEMA.fields]),
+                                     self.compacted, upto_batch)
 
 
 def ingest_batch(spark: SparkSession, payloads: DataFrame, initial_seen: DataFrame | None,
@@ -76,8 +103,7 @@ def _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id,
     # Only the stored rows of this batch's ids are aggregated: the log is
     # semi-joined to the batch first, so the shuffle grows with the batch,
     # not with the store's history.
-    logged = stores.read_log(spark, store.store, STORE_SCHEMA, before_batch=batch_id) \
-        .select("news_id", "payload_id", "item_pos")
+    logged = store.rows(spark, before_batch=batch_id).select("news_id", "payload_id", "item_pos")
     prior = (logged.join(first.select("news_id"), "news_id", "left_semi")
              .groupBy("news_id").agg(F.min(F.struct("payload_id", "item_pos")).alias("_prior")))
     fresh = (first.join(prior, "news_id", "left")

@@ -116,3 +116,21 @@ def test_registered_stream_queries_match_batch(spark, sf0001):
     cols = ["fetch_id", "symbol", "bse_price", "nse_price", "timestamp", "last_updated"]
     want = quotes.quote_poll_ingest(spark, sf0001).where("error IS NULL")
     assert _rows(streams.quote_stream(spark, sf0001), cols) == _rows(want, cols)
+
+
+def test_news_store_compaction(spark, sf0001, scratch):
+    parts = _split(os.path.join(sf0001, "feed_payloads.parquet"), os.path.join(scratch, "all"), "payload_id", 4)
+    t = Tables(spark, sf0001)
+    store = news_stream.NewsStore(os.path.join(scratch, "out"))
+    for i, p in enumerate(parts[:2]):
+        news_stream.ingest_batch(spark, spark.read.parquet(p), t.seen_news, t.aliases, store, i, CLOCK)
+    before = _rows(store.view(spark), NEWS_COLS)
+    assert store.compact(spark, 1) and not store.compact(spark, 1)
+    assert _rows(store.view(spark), NEWS_COLS) == before
+    for i, p in enumerate(parts[2:], start=2):
+        news_stream.ingest_batch(spark, spark.read.parquet(p), t.seen_news, t.aliases, store, i, CLOCK)
+    want = _rows(news.news_poll_ingest(spark, sf0001), NEWS_COLS)
+    assert _rows(store.view(spark), NEWS_COLS) == want
+    # Replaying a batch the snapshot covers reads only what came before it.
+    news_stream.ingest_batch(spark, spark.read.parquet(parts[1]), t.seen_news, t.aliases, store, 1, CLOCK)
+    assert _rows(store.view(spark), NEWS_COLS) == want
