@@ -41,11 +41,40 @@ class QuoteStore:
         self.attempts = os.path.join(root, "quote_attempts")
         self.outcomes = os.path.join(root, "quote_outcomes")
         self.bars = os.path.join(root, "quote_bars")
+        self.compacted = os.path.join(root, "quote_outcomes_compacted")
+
+    def outcome_rows(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame:
+        """Outcome versions (with ``batch_id``) of the batches <= ``upto_batch`` (all when None).
+
+        Read from the newest snapshot older than ``upto_batch`` plus the
+        versions logged after it; superseded versions inside a snapshot are
+        gone, which changes no current outcome.
+        """
+        snaps = [b for b in stores.snapshot_batches(spark, self.compacted)
+                 if upto_batch is None or b < upto_batch]
+        log = stores.read_log(spark, self.outcomes, OUTCOME_SCHEMA)
+        if upto_batch is not None:
+            log = log.where(F.col(stores.BATCH) <= int(upto_batch))
+        if not snaps:
+            return log
+        full = T.StructType(list(OUTCOME_SCHEMA.fields) + [T.StructField(stores.BATCH, T.LongType())])
+        snap = spark.read.schema(full).parquet(stores.snapshot_path(self.compacted, snaps[-1]))
+        return snap.unionByName(log.where(F.col(stores.BATCH) > snaps[-1]))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return stores.latest_by_key(rows, ["fetch_id"], [F.col(stores.BATCH)])
 
     def outcome_view(self, spark: SparkSession) -> DataFrame:
         """Current outcome of every request: its newest version."""
-        log = stores.read_log(spark, self.outcomes, OUTCOME_SCHEMA)
-        return stores.latest_by_key(log, ["fetch_id"], [F.col(stores.BATCH)]).drop(stores.BATCH)
+        return self._current(self.outcome_rows(spark)).drop(stores.BATCH)
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> bool:
+        """Write each request's newest version over batches <= ``upto_batch`` as a snapshot.
+
+        Returns False when that snapshot already exists; the log is kept.
+        """
+        rows = self._current(self.outcome_rows(spark, upto_batch))
+        return stores.write_snapshot(spark, rows, self.compacted, upto_batch)
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """Stored snapshots: one row per request that succeeds."""
@@ -82,7 +111,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, store: QuoteStore, batch
     stores.write_batch(outcomes.select(*[f.name for f in OUTCOME_SCHEMA.fields]), store.outcomes, batch_id)
     if not with_bars:
         return
-    log = stores.read_log(spark, store.outcomes, OUTCOME_SCHEMA).where(F.col(stores.BATCH) <= batch_id)
+    log = store.outcome_rows(spark, batch_id)
     # Hours whose bars may change: those of this batch's outcome versions and of
     # the versions they replace.
     mine = log.where(F.col(stores.BATCH) == batch_id).select("fetch_id")

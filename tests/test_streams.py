@@ -134,3 +134,22 @@ def test_news_store_compaction(spark, sf0001, scratch):
     # Replaying a batch the snapshot covers reads only what came before it.
     news_stream.ingest_batch(spark, spark.read.parquet(parts[1]), t.seen_news, t.aliases, store, 1, CLOCK)
     assert _rows(store.view(spark), NEWS_COLS) == want
+
+
+def test_quote_store_compaction(spark, sf001, scratch):
+    parts = _split(os.path.join(sf001, "quote_payloads.parquet"), os.path.join(scratch, "all"), "landed_at", 4)
+    store = quote_stream.QuoteStore(os.path.join(scratch, "out"))
+    for i, p in enumerate(parts[:2]):
+        quote_stream.ingest_batch(spark, spark.read.parquet(p), store, i, with_bars=True)
+    before = _rows(store.outcome_view(spark), ["fetch_id", "error", "nse_price"])
+    assert store.compact(spark, 1) and not store.compact(spark, 1)
+    assert _rows(store.outcome_view(spark), ["fetch_id", "error", "nse_price"]) == before
+    for i, p in enumerate(parts[2:], start=2):
+        quote_stream.ingest_batch(spark, spark.read.parquet(p), store, i, with_bars=True)
+    # A batch after the snapshot is replayed; its output stays the same.
+    quote_stream.ingest_batch(spark, spark.read.parquet(parts[2]), store, 2, with_bars=True)
+    cols = ["fetch_id", "symbol", "bse_price", "nse_price", "timestamp", "last_updated"]
+    want = quotes.quote_poll_ingest(spark, sf001).where("error IS NULL")
+    assert _rows(store.snapshots(spark), cols) == _rows(want, cols)
+    bar_cols = ["symbol", "window_start", "window_end", "open", "high", "low", "close", "n_quotes"]
+    assert _rows(store.bar_view(spark), bar_cols) == _rows(quotes.quote_intraday_bars(spark, sf001), bar_cols)
