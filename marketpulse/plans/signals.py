@@ -129,14 +129,17 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     q = store.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_quotes"), F.max("timestamp").alias("last_quote"))
     latest = prices.latest_per_day(prices.price_rows(prices.history_cells(t.history_payloads)))
     p = latest.groupBy(F.col("stock_name").alias("symbol")).agg(F.count(F.lit(1)).alias("n_price_days"))
+    # Stories and verdicts per ticker in one pass over the tagged stories: a
+    # story's link matches at most one latest verdict, so counting matched rows
+    # counts the (verdict, story, ticker) triples of verdict_tickers.
     stories = news.tagged_stories(t.feed_payloads, t.aliases)
-    s = (stories.select(F.explode("related_companies").alias("news_ticker"))
-         .groupBy("news_ticker").agg(F.count(F.lit(1)).alias("n_items")))
-    v = (verdict_tickers(t).groupBy(F.col("ticker").alias("news_ticker"))
-         .agg(F.count(F.lit(1)).alias("n_verdicts")))
+    has_verdict = latest_verdicts(t).select(F.col("url").alias("link"), F.lit(True).alias("_v"))
+    s = (stories.select("link", F.explode("related_companies").alias("news_ticker"))
+         .join(has_verdict, "link", "left")
+         .groupBy("news_ticker").agg(F.count(F.lit(1)).alias("n_items"), F.count("_v").alias("n_verdicts")))
     zero = F.lit(0).cast("long")
     return (wl.join(q, "symbol", "left").join(p, "symbol", "left")
-            .join(s, "news_ticker", "left").join(v, "news_ticker", "left")
+            .join(s, "news_ticker", "left")
             .select("symbol", "news_ticker",
                     F.coalesce("n_quotes", zero).alias("n_quotes"),
                     F.coalesce("n_price_days", zero).alias("n_price_days"),

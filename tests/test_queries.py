@@ -280,3 +280,16 @@ def test_near_duplicates_with_repeated_texts(spark):
     assert set(got) == set(want)
     for k, j in want.items():
         assert got[k] == pytest.approx(j)
+
+
+def test_watchlist_coverage_counts(spark, small):
+    from collections import Counter
+
+    from marketpulse.plans import signals
+    t = Tables(spark, small)
+    got = {r.news_ticker: (r.n_items, r.n_verdicts) for r in signals.watchlist_coverage(spark, small).collect()}
+    items = Counter(tk for r in news.tagged_stories(t.feed_payloads, t.aliases).collect() for tk in r.related_companies)
+    verdicts = Counter(r.ticker for r in signals.verdict_tickers(t).collect())
+    assert sum(verdicts.values()) > 0
+    for tk, (n_items, n_verdicts) in got.items():
+        assert (n_items, n_verdicts) == (items.get(tk, 0), verdicts.get(tk, 0))
