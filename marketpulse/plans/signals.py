@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketpulse.functions.times import utc_day
 from marketpulse.operators import ordered, prices, quotes
 from marketpulse.plans import news, sentiment
+from marketpulse.session import checkpoint_dir
 from marketpulse.sources.tables import Tables
 
 
@@ -64,7 +65,10 @@ def sector_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by sector and company, with sector subtotals and a grand total."""
     t = Tables(spark, data_dir)
     w = t.watchlist.select(F.col("news_ticker").alias("ticker"), "sector")
-    vt = verdict_tickers(t).join(w, "ticker")
+    # Read by all three levels: written once to the checkpoint folder.
+    checkpoint_dir(spark)
+    vt = (verdict_tickers(t).join(w, "ticker")
+          .select("sector", "ticker", "url", "final_label", "final_score").checkpoint())
 
     def measures():
         lab = F.col("final_label")

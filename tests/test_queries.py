@@ -293,3 +293,29 @@ def test_watchlist_coverage_counts(spark, small):
     assert sum(verdicts.values()) > 0
     for tk, (n_items, n_verdicts) in got.items():
         assert (n_items, n_verdicts) == (items.get(tk, 0), verdicts.get(tk, 0))
+
+
+def test_sector_rollup_levels(spark, small):
+    from marketpulse.plans import signals
+    t = Tables(spark, small)
+    sector = {r.news_ticker: r.sector for r in t.watchlist.collect()}
+    rows = [r for r in signals.verdict_tickers(t).collect() if r.ticker in sector]
+    assert rows
+
+    def measures(rs):
+        scores = [float(r.final_score) for r in rs]
+        return (len(rs), sum(r.final_label == "positive" for r in rs), sum(r.final_label == "negative" for r in rs),
+                sum(scores) / len(scores))
+
+    want = {}
+    for tk in {r.ticker for r in rows}:
+        want[("ticker", sector[tk], tk)] = measures([r for r in rows if r.ticker == tk])
+    for sc in {sector[r.ticker] for r in rows}:
+        by_url = {r.url: r for r in rows if sector[r.ticker] == sc}
+        want[("sector", sc, None)] = measures(list(by_url.values()))
+    want[("all", None, None)] = measures(list({r.url: r for r in rows}.values()))
+    got = {(r.level, r.sector, r.ticker): (r.n_verdicts, r.n_positive, r.n_negative, r.avg_score)
+           for r in signals.sector_sentiment_rollup(spark, small).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k][:3] == v[:3] and got[k][3] == pytest.approx(v[3])
