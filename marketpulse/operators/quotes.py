@@ -47,7 +47,7 @@ def _price_text(body: Column, has_cp: Column, cp: Column, key: str) -> Column:
 
 
 def resolve_outcomes(payloads: DataFrame) -> DataFrame:
-    """One outcome per ``fetch_id`` with the contract columns plus the deciding payload.
+    """One outcome per ``fetch_id`` with the outcome columns plus the deciding payload.
 
     Extra columns: ``decided_landed_at``, ``decided_payload_id`` (the last-write
     order of the keyed store) and ``first_fetched_at`` (attempt 1, else the
