@@ -96,7 +96,13 @@ def _touched_outcomes(spark: SparkSession, batch: DataFrame, store: QuoteStore,
     stores.write_batch(attempts, store.attempts, batch_id)
     log = stores.read_log(spark, store.attempts, schemas.QUOTE_PAYLOADS).where(F.col(stores.BATCH) <= batch_id)
     ids = log.where(F.col(stores.BATCH) == batch_id).select("fetch_id").distinct()
-    return quotes.resolve_outcomes(log.drop(stores.BATCH).join(ids, "fetch_id", "left_semi"))
+    # Batches holding an attempt of a touched request, found from two narrow
+    # columns; joining on the partition column lets dynamic partition pruning
+    # read full rows (bodies included) from those batches only.
+    holding = (log.select("fetch_id", stores.BATCH).join(ids, "fetch_id", "left_semi")
+               .select(stores.BATCH).distinct())
+    attempts = log.join(holding, stores.BATCH, "left_semi").join(ids, "fetch_id", "left_semi")
+    return quotes.resolve_outcomes(attempts.drop(stores.BATCH))
 
 
 def _hour(ts):
