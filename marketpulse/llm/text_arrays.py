@@ -13,7 +13,7 @@ CHARACTERS_AT_ONCE = 1 << 20
 
 
 def code_points(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lower-cased texts, each followed by a line break, in groups of bounded size.
+    """Lower-cased texts, each after a line break, in groups of bounded size.
 
     Yields the texts' indexes, where each starts, and the code points.  A text longer than
     the bound comes in several pieces, cut at a space if there is one near.
@@ -23,7 +23,7 @@ def code_points(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
     def group():
         lengths = np.array([len(p) + 1 for p in parts])
         return (np.array(owners), np.cumsum(lengths) - lengths,
-                np.frombuffer(("\n".join(parts) + "\n").encode("utf-32-le", "replace"), np.uint32))
+                np.frombuffer(("\n" + "\n".join(parts)).encode("utf-32-le", "replace"), np.uint32))
 
     for i, text in enumerate(texts):
         text, at = (text or "").lower(), 0
