@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A decimal number and nothing else.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def strict_json(text: Column) -> Column:
+    """The JSON value that the whole text is, or null.  (``try_parse_json`` ignores what follows a value.)"""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
 #: One character that counts as part of a word: a Unicode letter, digit or underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 #: A maximal run of word characters.

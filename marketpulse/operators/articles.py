@@ -39,8 +39,13 @@ class _Node:
         self.parent = parent
 
 
+#: Elements that can't stand inside a paragraph: their start closes an open ``p``.
+CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
+                             "main nav ol p pre section table ul".split())
+
+
 class _TreeBuilder(HTMLParser):
-    """Lenient tree: unmatched end tags are ignored, and a new ``p`` closes an open ``p``."""
+    """Lenient tree: unmatched end tags are ignored, and a new block element closes an open ``p``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -65,14 +70,14 @@ class _TreeBuilder(HTMLParser):
             self.cur = n.parent
 
     def handle_starttag(self, tag, attrs):
-        if tag == "p":
+        if tag in CLOSES_PARAGRAPH:
             self._close_to("p")
         node = self._open(tag, attrs)
         if tag not in VOID:
             self.cur = node
 
     def handle_startendtag(self, tag, attrs):
-        if tag == "p":
+        if tag in CLOSES_PARAGRAPH:
             self._close_to("p")
         self._open(tag, attrs)
 

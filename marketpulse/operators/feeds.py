@@ -22,8 +22,16 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 #: Second, narrow parse used only to tell a malformed body from one without a channel.
 CORRUPT_SCHEMA = "_corrupt_record STRING"
 CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
-#: The document element must be ``rss``, after an optional declaration, comments or doctype.
-RSS_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--[\s\S]*?-->\s*|<!DOCTYPE[^>]*>\s*)*<rss[\s/>]"
+#: What may stand before and after a document's root element: white space, comments and instructions.
+_BESIDE_ROOT = r"\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>"
+#: A document type, which may hold quoted text and an own part in brackets.
+_QUOTED = r""" "[^"]*+"|'[^']*+' """.strip()
+_DOCTYPE = (r"<!DOCTYPE(?:[^>\[\"']++|" + _QUOTED + r")*+(?:\[(?:<!--[\s\S]*?-->|[^\]\"'<]++|<|" + _QUOTED + r")*+\]\s*+)?>")
+#: The root element must be ``rss``.  A byte-order mark may come first.
+_PROLOG = r"^\uFEFF?(?:" + _BESIDE_ROOT + "|" + _DOCTYPE + r")*+"
+RSS_ROOT = _PROLOG + r"<rss[\s/>]"
+#: Nothing else may follow the root element.  (``from_xml`` stops reading at its end.)
+RSS_END = r"(?:</rss\s*>|" + _PROLOG + r"<rss[^>]*/>)(?:" + _BESIDE_ROOT + r")*+$"
 
 REASON_BAD_BODY = "bad_body"
 REASON_NO_LINK = "no_link"
@@ -32,6 +40,11 @@ REASON_MISSING_FIELD = "missing_field"
 PAYLOAD_COLUMNS = ["payload_id", "feed_ord", "feed_url", "fetched_at"]
 
 
+def is_rss(body: Column) -> Column:
+    """Whether the body's root element is ``rss`` and nothing but comments and instructions follow it."""
+    return body.rlike(RSS_ROOT) & body.rlike(RSS_END)
+
+
 def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
     """One row per payload with ``body_ok``: the body is not null, well-formed and rooted at ``rss``.
 
@@ -43,7 +56,7 @@ def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
     channel = F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]
     malformed = F.from_xml(body, CORRUPT_SCHEMA, CORRUPT_OPTIONS)["_corrupt_record"].isNotNull()
     well_formed = F.when(channel.isNotNull(), F.lit(True)).otherwise(~malformed)
-    body_ok = F.coalesce(body.isNotNull() & body.rlike(RSS_ROOT) & well_formed, F.lit(False))
+    body_ok = F.coalesce(is_rss(body) & well_formed, F.lit(False))
     return spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"))
 
 
@@ -57,7 +70,7 @@ def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
     body has no channel, so its item list is null and it yields no rows.
     """
     body = F.col("body")
-    items = F.when(body.rlike(RSS_ROOT), F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]["item"])
+    items = F.when(is_rss(body), F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]["item"])
     occ = spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, F.posexplode(items).alias("item_pos", "_it"))
     title, link, pub, desc = (F.get(F.col("_it")[name], 0)
                               for name in ("title", "link", "pubDate", "description"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.functions.text import NUMBER, strict_json
 from marketpulse.schemas import PRICE_HISTORY
 from marketpulse.sources.tables import spread_for_parsing
 
@@ -26,7 +27,9 @@ def _cell_number(cell: Column) -> Column:
     """A JSON string or number as a double; anything else is null."""
     kind = F.schema_of_variant(cell)
     numeric = kind.rlike(r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
-    return (F.when(kind == "STRING", F.variant_get(cell, "$", "string").try_cast("double"))
+    text = F.variant_get(cell, "$", "string")
+    # A cast alone would take "12.5d" for a number.
+    return (F.when(kind == "STRING", F.when(text.rlike(NUMBER), text.try_cast("double")))
             .when(numeric, F.try_variant_get(cell, "$", "double")))
 
 
@@ -44,7 +47,7 @@ def history_cells(payloads: DataFrame) -> DataFrame:
     in the values list), date, price and ``reason`` (null when the element
     gives a price row).
     """
-    v = F.try_parse_json("body")
+    v = strict_json(F.col("body"))
     datasets = F.try_variant_get(v, "$.datasets", "array<variant>")
     first_price = F.get(F.filter(datasets, _is_price_dataset), 0)
     values = F.try_variant_get(first_price, "$.values", "array<variant>")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.functions.text import strict_json
 from marketpulse.functions.times import iso_compact
-from marketpulse.sources.tables import spread_for_parsing
 
 ERR_MAX_RETRIES = "Max retries exceeded"
 ERR_BAD_BODY = "Bad quote body"
@@ -29,9 +29,14 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _number_text(body: Column, key: str) -> Column:
-    # The quote object is flat, so the key's number is found inside its braces.
-    pattern = r'"currentPrice"\s*:\s*\{[^{}]*?"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(body, pattern, 1)
+    # Other members are stepped over whole: strings, and objects up to three deep.
+    text = r'"(?:[^"\\]++|\\.)*+"'
+    inner = r'\{(?:[^{}"]++|' + text + r')*+\}'
+    for _ in range(2):
+        inner = r'\{(?:[^{}"]++|' + text + "|" + inner + r')*+\}'
+    others = r'(?:[^{}"]++|' + text + "|" + inner + ")*?"
+    pattern = r'^\s*\{' + others + r'"currentPrice"\s*:\s*\{' + others + '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
+    return F.nullif(F.regexp_extract(body, pattern, 1), F.lit(""))
 
 
 def _price_text(body: Column, has_cp: Column, cp: Column, key: str) -> Column:
@@ -40,7 +45,7 @@ def _price_text(body: Column, has_cp: Column, cp: Column, key: str) -> Column:
     numeric = kind.rlike(r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
     text = (F.when(F.is_variant_null(val), F.lit(None).cast("string"))
             .when(kind == "STRING", F.variant_get(val, "$", "string"))
-            .when(numeric, _number_text(body, key))
+            .when(numeric, F.coalesce(_number_text(body, key), F.to_json(val)))
             .otherwise(F.to_json(val)))
     return F.when(~F.coalesce(has_cp, F.lit(False)) | ~F.map_contains_key(cp, key), F.lit(ABSENT_PRICE)) \
         .otherwise(text)
@@ -54,15 +59,16 @@ def resolve_outcomes(payloads: DataFrame) -> DataFrame:
     earliest attempt).  Grouping is by ``fetch_id``, which holds at most a
     few attempts, so a hot symbol does not concentrate work.
     """
-    p = spread_for_parsing(distinct_payloads(payloads)).select(
+    # A redelivered attempt changes none of the aggregates, so copies need no shuffle of their own.
+    p = payloads.select(
         "fetch_id", "symbol", "attempt", "body", "fetched_at", "landed_at", "payload_id",
-        ((F.col("status_code") == 200) & F.try_parse_json("body").isNotNull()).alias("_ok"))
+        ((F.col("status_code") == 200) & strict_json(F.col("body")).isNotNull()).alias("_ok"))
     ok_attempt = F.when(F.coalesce(F.col("_ok"), F.lit(False)), F.col("attempt"))
     decider = F.struct("body", "fetched_at", "landed_at", "payload_id")
     agg = p.groupBy("fetch_id").agg(
         F.min_by("symbol", "attempt").alias("symbol"),
         F.min_by(decider, ok_attempt).alias("_d"),
-        F.countDistinct("attempt").cast("int").alias("attempts"),
+        F.size(F.collect_set("attempt")).alias("attempts"),
         F.min_by("fetched_at", "attempt").alias("first_fetched_at"))
     # The deciding body is parsed once into columns; later expressions read them.
     agg = agg.withColumn("_root", F.try_variant_get(F.try_parse_json(F.col("_d.body")), "$", "map<string,variant>"))

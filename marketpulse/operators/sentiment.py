@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.scores import (band_of_mean, confidence_band, mean_score_half_up,
                                           round_score)
+from marketpulse.functions.text import strict_json
 from marketpulse.schemas import SCORE
 
 STATUS_SUCCESS = "success"
@@ -84,7 +85,7 @@ def standardize(replies: DataFrame, label_map: DataFrame) -> DataFrame:
     and otherwise loses every ``label_``.  Score is rounded half up; the
     band uses the unrounded score.
     """
-    parsed = replies.withColumn("_v", F.try_parse_json("response"))
+    parsed = replies.withColumn("_v", strict_json(F.col("response")))
     parsed = parsed.withColumn("_json", F.col("_v").isNotNull()).withColumn("_preds", predictions(F.col("_v")))
     parsed = parsed.withColumn("_top", top_prediction(F.col("_preds"))).drop("_v", "_preds")
     folded = F.when(F.col("label_case") == "upper", F.upper("_top.label")).otherwise(F.lower("_top.label"))

@@ -135,7 +135,7 @@ def feed_requests(feed_urls: DataFrame) -> DataFrame:
     return feed_urls.select(
         F.lit("feed").alias("source"), F.col("feed_ord").cast("string").alias("key"),
         F.col("feed_url").alias("url"), F.lit(None).cast("string").alias("params"),
-        F.lit(None).cast("string").alias("headers"), F.lit(FEED_TIMEOUT_S).alias("timeout_s"))
+        F.lit(json.dumps(BROWSER_HEADERS)).alias("headers"), F.lit(FEED_TIMEOUT_S).alias("timeout_s"))
 
 
 def request_table(*parts: DataFrame) -> DataFrame:
