@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+#: Put behind a text before it is parsed: the parser only reaches it when the text is one whole value.
+_AFTER_JSON = "after the value"
+
+
 def strict_json(text: Column) -> Column:
     """The JSON value that the whole text is, or null.  (``try_parse_json`` ignores what follows a value.)"""
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    framed = F.concat(F.lit("["), text, F.lit(f', "{_AFTER_JSON}"]'))
+    values = F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
+    whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, 1), "$", "string") == _AFTER_JSON)
+    return F.when(whole, F.get(values, 0))
+
 
 #: One character that counts as part of a word: a Unicode letter, digit or underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
@@ -33,14 +40,16 @@ def keyword_pattern(keyword: Column) -> Column:
     return F.concat(F.lit(r"(?<!" + WORD_CHAR + ")"), quoted, F.lit(r"(?!" + WORD_CHAR + ")"))
 
 
-def first_word_run(text: Column) -> Column:
-    """First maximal run of word characters in ``text`` ("" when there is none)."""
-    return F.regexp_extract(text, WORD_RUN, 0)
+def keyword_key(keyword: Column) -> Column:
+    """What every text that names ``keyword`` holds: its first run of word characters, else its first character."""
+    run = F.regexp_extract(keyword, WORD_RUN, 0)
+    return F.when(run != "", run).otherwise(F.substring(keyword, 1, 1))
 
 
-def word_runs(text: Column) -> Column:
-    """All maximal runs of word characters in ``text``, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD_RUN), F.lit(0))
+def keyword_keys_in(text: Column) -> Column:
+    """The distinct keyword keys that ``text`` holds ("", the key of an empty keyword, is in every text)."""
+    found = F.regexp_extract_all(text, F.lit(WORD_RUN + r"|[^\p{L}\p{N}_]"), F.lit(0))
+    return F.array_distinct(F.array_append(found, F.lit("")))
 
 
 def alnum_terms(text: Column) -> Column:

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.functions.text import first_word_run, keyword_pattern, news_id, word_runs
+from marketpulse.functions.text import keyword_key, keyword_keys_in, keyword_pattern, news_id
 from marketpulse.functions.times import iso_micros
-from marketpulse.sources.tables import spread_for_parsing
 
 #: The parts of an RSS 2.0 body the jobs read.  Children are arrays so that the
 #: first of several same-named children can be taken.
@@ -57,7 +56,7 @@ def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
     malformed = F.from_xml(body, CORRUPT_SCHEMA, CORRUPT_OPTIONS)["_corrupt_record"].isNotNull()
     well_formed = F.when(channel.isNotNull(), F.lit(True)).otherwise(~malformed)
     body_ok = F.coalesce(is_rss(body) & well_formed, F.lit(False))
-    return spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"))
+    return payloads.select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"))
 
 
 def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     items = F.when(is_rss(body), F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]["item"])
-    occ = spread_for_parsing(payloads).select(*PAYLOAD_COLUMNS, F.posexplode(items).alias("item_pos", "_it"))
+    occ = payloads.select(*PAYLOAD_COLUMNS, F.posexplode(items).alias("item_pos", "_it"))
     title, link, pub, desc = (F.get(F.col("_it")[name], 0)
                               for name in ("title", "link", "pubDate", "description"))
     reason = (F.when(link.isNull() | (link == ""), F.lit(REASON_NO_LINK))
@@ -108,21 +107,23 @@ _RECORD_FIELDS = ["title", "link", "published_date", "description", "retrieved_a
                   "payload_id", "item_pos", "feed_ord"]
 
 
-def first_occurrences(items: DataFrame, count_name: str | None = None) -> DataFrame:
+def first_occurrences(items: DataFrame, count_name: str | None = None, feeds_name: str | None = None) -> DataFrame:
     """One row per ``news_id``: its first occurrence by payload_id, then item position.
 
     Runs as a partial-then-final aggregation on ``news_id``, so a story that
     recurs in every poll is combined map-side before the shuffle.
+    ``count_name`` adds the number of occurrences, ``feeds_name`` the set of
+    feeds (``feed_ord``) that carried the story.
     """
     order = F.struct("payload_id", "item_pos")
-    aggs = [F.min_by(F.struct(*_RECORD_FIELDS), order).alias("_r")]
+    extra = {}
     if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    out = items.groupBy("news_id").agg(*aggs)
-    cols = ["news_id"] + [F.col(f"_r.{f}").alias(f) for f in _RECORD_FIELDS]
-    if count_name:
-        cols.append(count_name)
-    return out.select(*cols)
+        extra[count_name] = F.count(F.lit(1))
+    if feeds_name:
+        extra[feeds_name] = F.collect_set("feed_ord")
+    out = items.groupBy("news_id").agg(F.min_by(F.struct(*_RECORD_FIELDS), order).alias("_r"),
+                                       *[measure.alias(name) for name, measure in extra.items()])
+    return out.select("news_id", *[F.col(f"_r.{f}").alias(f) for f in _RECORD_FIELDS], *extra)
 
 
 def unseen(items: DataFrame, seen: DataFrame) -> DataFrame:
@@ -138,38 +139,23 @@ def tag_text(title: Column, description: Column) -> Column:
 def keyword_matches(items: DataFrame, aliases: DataFrame) -> DataFrame:
     """All (news_id, keyword, symbol) where the keyword occurs as a whole word.
 
-    A keyword can only occur where the text holds its first run of word
-    characters as a whole word run, so candidates come from an equi-join of the
-    text's distinct word runs with each keyword's first run; the exact match
-    is then checked with a boundary-anchored literal pattern.  Spark picks a
-    broadcast or a sort-merge join from the alias table's measured size.
-    Keywords without any word character cannot be keyed that way and are
-    matched with a ``contains`` test against a size-checked broadcast.
+    Every keyword has a key that each text naming it must hold (see
+    :func:`~marketpulse.functions.text.keyword_key`), so candidates come from
+    an equi-join of the texts' distinct keys with the keywords' keys.  The
+    exact match is then checked with a boundary-anchored literal pattern.
+    Spark picks a broadcast or a shuffled join from the alias table's measured
+    size.
     """
     text = items.select("news_id", tag_text(F.col("title"), F.col("description")).alias("_text"))
-    kw = aliases.select("keyword", "symbol", first_word_run(F.col("keyword")).alias("_tok"),
+    kw = aliases.select("keyword", "symbol", keyword_key(F.col("keyword")).alias("_key"),
                         keyword_pattern(F.col("keyword")).alias("_pat"))
-    tokens = text.select("news_id", F.explode(F.array_distinct(word_runs(F.col("_text")))).alias("_tok"))
-    candidates = tokens.join(kw.where(F.col("_tok") != ""), "_tok").drop("_tok")
+    keys = text.select("news_id", F.explode(keyword_keys_in(F.col("_text"))).alias("_key"))
+    candidates = keys.join(kw, "_key").drop("_key")
     # The text rejoins the few candidates by news_id; both sides keep the
-    # news_id partitioning of the deduplicated items, so no text is shuffled per token.
-    keyed = (candidates.join(text, "news_id")
-             .where(F.regexp_like(F.col("_text"), F.col("_pat")))
-             .select("news_id", "keyword", "symbol"))
-    plain = kw.where(F.col("_tok") == "")
-    n_plain = plain.limit(MAX_UNKEYED_KEYWORDS + 1).count()
-    if n_plain == 0:
-        return keyed
-    if n_plain > MAX_UNKEYED_KEYWORDS:
-        raise ValueError(f"more than {MAX_UNKEYED_KEYWORDS} keywords without a letter or digit")
-    unkeyed = (text.join(F.broadcast(plain), F.col("_text").contains(F.col("keyword")))
-               .where(F.regexp_like(F.col("_text"), F.col("_pat")))
-               .select("news_id", "keyword", "symbol"))
-    return keyed.unionByName(unkeyed)
-
-
-#: Upper bound on keywords without any word character (matched by broadcast).
-MAX_UNKEYED_KEYWORDS = 10_000
+    # news_id partitioning of the deduplicated items, so no text is shuffled per key.
+    return (candidates.join(text, "news_id")
+            .where(F.regexp_like(F.col("_text"), F.col("_pat")))
+            .select("news_id", "keyword", "symbol"))
 
 
 def collect_tags(matches: DataFrame) -> DataFrame:
@@ -179,56 +165,8 @@ def collect_tags(matches: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("keyword")).alias("matched_keywords"))
 
 
-#: Largest alias list tagged inside each row (as a literal keyword map); longer
-#: lists are tagged with the equi-join of :func:`keyword_matches`.
-MAX_INLINE_KEYWORDS = 5000
-
-
-def tag_items(items: DataFrame, aliases: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
-    """Add ``related_companies`` and ``matched_keywords`` (empty arrays when nothing matches).
-
-    The alias list is reference data.  When it holds at most ``max_inline``
-    keywords it is read once and looked up inside each row, with no join or
-    shuffle; otherwise tags come from :func:`keyword_matches`.
-    """
-    kw = aliases.select("keyword", "symbol", first_word_run(F.col("keyword")).alias("tok"),
-                        keyword_pattern(F.col("keyword")).alias("pat"))
-    rows = kw.limit(max_inline + 1).collect()
-    if len(rows) > max_inline:
-        return _tag_by_join(items, aliases)
-    return _tag_inline(items, rows)
-
-
-def _literal_keyword(r) -> Column:
-    return F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.symbol).cast("string").alias("symbol"),
-                    F.lit(r.pat).alias("pat"))
-
-
-def _tag_inline(items: DataFrame, rows: list) -> DataFrame:
-    by_tok: dict[str, list] = {}
-    for r in rows:
-        by_tok.setdefault(r.tok, []).append(r)
-    kw_type = "array<struct<keyword:string,symbol:string,pat:string>>"
-    keyed = {t: rs for t, rs in by_tok.items() if t != ""}
-    kw_map = (F.create_map(*[x for t, rs in keyed.items() for x in (F.lit(t), F.array(*map(_literal_keyword, rs)))])
-              if keyed else F.create_map().cast(f"map<string,{kw_type}>"))
-    unkeyed = F.array(*map(_literal_keyword, by_tok.get("", []))).cast(kw_type)
-    text = F.col("_text")
-    x = items.withColumn("_text", tag_text(F.col("title"), F.col("description")))
-    x = x.withColumn("_toks", F.array_distinct(word_runs(text)))
-    found = F.flatten(F.transform("_toks", lambda t: F.coalesce(F.try_element_at(kw_map, t),
-                                                               F.array().cast(kw_type))))
-    loose = F.filter(unkeyed, lambda c: F.contains(text, c["keyword"]))
-    x = x.withColumn("_cand", F.concat(found, loose))
-    matched = F.filter("_cand", lambda c: F.regexp_like(text, c["pat"]))
-    x = x.withColumn("_m", matched)
-    symbols = F.filter(F.transform("_m", lambda c: c["symbol"]), lambda v: v.isNotNull())
-    return (x.withColumn("related_companies", F.sort_array(F.array_distinct(symbols)))
-            .withColumn("matched_keywords", F.sort_array(F.array_distinct(F.transform("_m", lambda c: c["keyword"]))))
-            .drop("_text", "_toks", "_cand", "_m"))
-
-
-def _tag_by_join(items: DataFrame, aliases: DataFrame) -> DataFrame:
+def tag_items(items: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``related_companies`` and ``matched_keywords`` (empty arrays when nothing matches)."""
     tags = collect_tags(keyword_matches(items, aliases))
     empty = F.array().cast("array<string>")
     return (items.join(tags, "news_id", "left")

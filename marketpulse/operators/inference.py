@@ -59,9 +59,18 @@ def _classify_partition(scorer_factory: Callable, clock: Callable[[], dt.datetim
     return run
 
 
-def classify(inputs: DataFrame, scorer_factory: Callable, clock: Callable[[], dt.datetime] = _now) -> DataFrame:
-    """Score each (request_id, model_id, input_text) row; ``score(model_id, text)`` returns the reply text."""
-    rows = inputs.select("request_id", "model_id", "input_text")
+def _spread(rows: DataFrame, partitions: int | None) -> DataFrame:
+    return rows if partitions is None else rows.repartition(partitions)
+
+
+def classify(inputs: DataFrame, scorer_factory: Callable, clock: Callable[[], dt.datetime] = _now,
+             partitions: int | None = None) -> DataFrame:
+    """Score each (request_id, model_id, input_text) row; ``score(model_id, text)`` returns the reply text.
+
+    ``partitions`` is the number of tasks that share the calls evenly; without
+    it the calls run wherever the inputs are.
+    """
+    rows = _spread(inputs.select("request_id", "model_id", "input_text"), partitions)
     return rows.mapInPandas(_classify_partition(scorer_factory, clock), REPLY_SCHEMA)
 
 
@@ -82,9 +91,12 @@ def _generate_partition(generator_factory: Callable, settings: GenerationSetting
 
 
 def generate(prompts: DataFrame, generator_factory: Callable, settings: GenerationSettings = GenerationSettings(),
-             clock: Callable[[], dt.datetime] = _now) -> DataFrame:
-    """Send each (request_id, prompt) to the generator; ``generate(prompt, settings)`` returns the reply JSON."""
-    rows = prompts.select("request_id", "prompt")
+             clock: Callable[[], dt.datetime] = _now, partitions: int | None = None) -> DataFrame:
+    """Send each (request_id, prompt) to the generator; ``generate(prompt, settings)`` returns the reply JSON.
+
+    ``partitions`` is as in :func:`classify`.
+    """
+    rows = _spread(prompts.select("request_id", "prompt"), partitions)
     return rows.mapInPandas(_generate_partition(generator_factory, settings, clock), LLM_REPLY_SCHEMA)
 
 

@@ -114,12 +114,17 @@ def store_latest(outcomes: DataFrame) -> DataFrame:
             .select("symbol", "timestamp", "_w.bse_price", "_w.nse_price", "_w.last_updated", "_w.fetch_id"))
 
 
-def report_json(outcomes: DataFrame) -> DataFrame:
-    """Each outcome as the compact JSON object a poll returns."""
+def report_text() -> Column:
+    """An outcome as the compact JSON object a poll returns."""
     ok = F.to_json(F.struct(
         F.col("symbol"), F.col("bse_price"), F.col("nse_price"),
         iso_compact(F.col("timestamp")).alias("timestamp"),
         iso_compact(F.col("last_updated")).alias("last_updated")),
         {"ignoreNullFields": "false"})
     bad = F.to_json(F.struct("symbol", "error"), {"ignoreNullFields": "false"})
-    return outcomes.select("fetch_id", F.when(F.col("error").isNull(), ok).otherwise(bad).alias("report"))
+    return F.when(F.col("error").isNull(), ok).otherwise(bad)
+
+
+def report_json(outcomes: DataFrame) -> DataFrame:
+    """Each request's outcome as JSON."""
+    return outcomes.select("fetch_id", report_text().alias("report"))

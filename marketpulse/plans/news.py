@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketpulse.functions.arrays import ordered_pairs
 from marketpulse.functions.text import alnum_terms
 from marketpulse.functions.times import utc_day
 from marketpulse.operators import feeds
+from marketpulse.session import checkpoint_dir
 from marketpulse.sources.tables import Tables
 
 
@@ -34,10 +36,10 @@ def distinct_stories(payloads: DataFrame) -> DataFrame:
     """One row per news_id over all valid occurrences, seen-set ignored.
 
     Carries the first occurrence's fields, ``first_seen`` (that poll's
-    fetched_at) and ``n_occurrences``.
+    fetched_at), ``n_occurrences`` and ``carried_by`` (the feeds that held it).
     """
     occ = feeds.feed_item_occurrences(payloads)
-    items = feeds.first_occurrences(feeds.valid_items(occ), count_name="n_occurrences")
+    items = feeds.first_occurrences(feeds.valid_items(occ), count_name="n_occurrences", feeds_name="carried_by")
     return items.withColumn("first_seen", F.col("retrieved_at"))
 
 
@@ -70,15 +72,14 @@ def _valid_occurrences(payloads: DataFrame) -> DataFrame:
 def news_volume_by_ticker_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stories per listed company and UTC day of first sighting."""
     t = Tables(spark, data_dir)
-    occ = _valid_occurrences(t.feed_payloads)
     stories = tagged_stories(t.feed_payloads, t.aliases)
-    per_ticker = stories.select("news_id", utc_day(F.col("first_seen")).alias("day"),
-                                F.explode("related_companies").alias("ticker"))
-    feeds_of = occ.select("news_id", "feed_ord").distinct()
-    return (per_ticker.join(feeds_of, "news_id")
-            .groupBy("ticker", "day")
-            .agg(F.countDistinct("news_id").alias("n_items"),
-                 F.countDistinct("feed_ord").alias("n_feeds")))
+    per_ticker = stories.select(F.explode("related_companies").alias("ticker"),
+                                utc_day(F.col("first_seen")).alias("day"), "carried_by")
+    # Equal feed lists are counted before they are opened.
+    lists = per_ticker.groupBy("ticker", "day", F.sort_array("carried_by").alias("f")).agg(F.count(F.lit(1)).alias("n"))
+    return (lists.groupBy("ticker", "day")
+            .agg(F.sum("n").alias("n_items"),
+                 F.size(F.array_distinct(F.flatten(F.collect_set("f")))).cast("long").alias("n_feeds")))
 
 
 def company_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +88,6 @@ def company_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence_counts(tagged_stories(t.feed_payloads, t.aliases))
 
 
-def ordered_pairs(values: Column) -> Column:
-    """Every pair (a, b) with a before b in a sorted array of distinct values, as struct(a, b)."""
-    idx = F.sequence(F.lit(0), F.size(values) - 1)
-    return F.flatten(F.transform(idx, lambda i: F.transform(
-        F.slice(values, i + 2, F.greatest(F.size(values) - i - 1, F.lit(0))),
-        lambda b: F.struct(F.get(values, i).alias("a"), b.alias("b")))))
-
-
 def cooccurrence_counts(stories: DataFrame) -> DataFrame:
     """(ticker_a, ticker_b, n_items, first_day, last_day) over stories naming both tickers.
 
@@ -134,14 +127,12 @@ def alias_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def untagged_news_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: share of carried stories that mention no listed company."""
     t = Tables(spark, data_dir)
-    occ = _valid_occurrences(t.feed_payloads)
     stories = distinct_stories(t.feed_payloads)
     matches = feeds.keyword_matches(stories, t.aliases)
     kinds = matches.groupBy("news_id").agg(
         F.count(F.lit(1)).alias("_n_kw"), F.count("symbol").alias("_n_sym"))
-    carried = occ.select("feed_ord", "news_id").distinct()
-    j = carried.join(kinds, "news_id", "left")
-    return (j.groupBy("feed_ord").agg(
+    j = stories.select("news_id", "carried_by").join(kinds, "news_id", "left")
+    return (j.withColumn("feed_ord", F.explode("carried_by")).groupBy("feed_ord").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum(F.when(F.col("_n_kw").isNull(), 1).otherwise(0)).cast("long").alias("n_untagged"),
         F.sum(F.when((F.col("_n_kw") > 0) & (F.col("_n_sym") == 0), 1).otherwise(0)).cast("long")
@@ -162,9 +153,10 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = occ.groupBy("feed_ord").agg(
         F.count(F.lit(1)).alias("n_item_rows"),
         F.count("reason").alias("n_rejected"))
-    valid = feeds.valid_items(occ)
-    distinct = valid.groupBy("feed_ord").agg(F.countDistinct("news_id").alias("n_distinct"))
-    first = feeds.unseen(feeds.first_occurrences(valid), t.seen_news)
+    stories = distinct_stories(t.feed_payloads)
+    distinct = (stories.select(F.explode("carried_by").alias("feed_ord"))
+                .groupBy("feed_ord").agg(F.count(F.lit(1)).alias("n_distinct")))
+    first = feeds.unseen(stories, t.seen_news)
     new = first.groupBy("feed_ord").agg(F.count(F.lit(1)).alias("n_new"))
     out = polls.join(rows, "feed_ord", "left").join(distinct, "feed_ord", "left").join(new, "feed_ord", "left")
     zero = F.lit(0).cast("long")
@@ -180,19 +172,18 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of feeds carrying the same stories, with shared count and Jaccard index."""
     t = Tables(spark, data_dir)
-    carried = _valid_occurrences(t.feed_payloads).select("news_id", "feed_ord").distinct()
-    per_feed = carried.groupBy("feed_ord").agg(F.count(F.lit(1)).alias("n"))
     # Feeds of one story, as a sorted list (bounded by the number of feeds).
     # Stories are counted per distinct list first; pairs come from each list
     # once and carry its story count.
-    lists = (carried.groupBy("news_id").agg(F.sort_array(F.collect_list("feed_ord")).alias("f"))
-             .where(F.size("f") >= 2).groupBy("f").agg(F.count(F.lit(1)).alias("n")))
-    shared = (lists.select(F.explode(ordered_pairs(F.col("f"))).alias("p"), "n")
+    lists = (distinct_stories(t.feed_payloads).groupBy(F.sort_array("carried_by").alias("f"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    per_feed = lists.select(F.explode("f").alias("feed_ord"), "n").groupBy("feed_ord").agg(F.sum("n").alias("n"))
+    shared = (lists.where(F.size("f") >= 2).select(F.explode(ordered_pairs(F.col("f"))).alias("p"), "n")
               .groupBy(F.col("p.a").alias("feed_a"), F.col("p.b").alias("feed_b"))
               .agg(F.sum("n").alias("n_shared")))
     a = per_feed.select(F.col("feed_ord").alias("feed_a"), F.col("n").alias("n_a"))
     b = per_feed.select(F.col("feed_ord").alias("feed_b"), F.col("n").alias("n_b"))
-    return (shared.join(F.broadcast(a), "feed_a").join(F.broadcast(b), "feed_b")
+    return (shared.join(a, "feed_a").join(b, "feed_b")
             .select("feed_a", "feed_b", "n_shared",
                     (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("jaccard")))
 
@@ -220,7 +211,7 @@ DAY_PREFIX = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), "
 
 def parse_pub_date(text):
     """Instant of a trimmed pubDate in an RFC 822 form (+hhmm offset or GMT) or ISO UTC form, else null."""
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     rest = F.regexp_replace(trimmed, DAY_PREFIX, "")
     rfc = F.when(trimmed.rlike(DAY_PREFIX),
                  F.coalesce(*[F.try_to_timestamp(rest, F.lit(fmt)) for fmt in RFC822_FORMATS]))
@@ -258,11 +249,11 @@ def trending_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_stories_per_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct stories per feed and UTC poll day (HyperLogLog++, 1% target error)."""
+    """Approximate distinct stories per feed and UTC poll day (theta sketch; exact for small counts, then about 1% off)."""
     t = Tables(spark, data_dir)
     occ = _valid_occurrences(t.feed_payloads)
     return (occ.groupBy("feed_ord", utc_day(F.col("retrieved_at")).alias("day"))
-            .agg(F.approx_count_distinct("news_id", rsd=0.01).cast("double").alias("approx_distinct"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("news_id", 14)).cast("double").alias("approx_distinct"),
                  F.count(F.lit(1)).alias("n_occurrences")))
 
 
@@ -299,6 +290,16 @@ def shingles(words):
         " ", z.getField("0"), z.getField("1"), z.getField("2"))))
 
 
+def _rare_first(sets: DataFrame) -> DataFrame:
+    """(set_id, n, toks): each set's hashed shingles, those found in the fewest sets first."""
+    toks = sets.select("set_id", F.size("sh").alias("n"), F.explode("sh").alias("s")).select(
+        "set_id", "n", F.xxhash64("s").alias("tok"))
+    found_in = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    return (toks.join(found_in, "tok").groupBy("set_id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("_t"))
+            .select("set_id", "n", F.col("_t.tok").alias("toks")))
+
+
 def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataFrame:
     """Pairs of stories whose description shingle sets have Jaccard >= threshold_tenths / 10.
 
@@ -306,14 +307,13 @@ def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataF
     many) are first collapsed to one set, named by its smallest news_id, so
     the similarity work grows with the number of distinct texts.  Between
     distinct sets this is an exact all-pairs similarity join by prefix
-    filtering: shingles are put in one global order (by hash), and two sets
+    filtering: shingles are put in one global order, rarest first, and two sets
     with Jaccard >= t always share one of the first ``n - ceil(t * n) + 1``
-    shingles of each.  Candidates come from an equi-join on those prefix
-    shingles, and the Jaccard index of each candidate is computed exactly.
+    shingles of each.  Candidates come from an equi-join of set ids on those
+    shingles; only then are the sets fetched and their Jaccard index computed.
     Set pairs are then expanded to the stories holding them, and stories of
     one set pair with each other at Jaccard 1.
     """
-    from marketpulse.session import checkpoint_dir
     checkpoint_dir(stories.sparkSession)
     s = (stories.select("news_id", F.sort_array(shingles(alnum_terms(F.col("description")))).alias("sh"))
          .where(F.size("sh") > 0))
@@ -322,22 +322,20 @@ def near_duplicate_pairs(stories: DataFrame, threshold_tenths: int = 9) -> DataF
     keyed = s.join(s.groupBy("sh").agg(F.min("news_id").alias("set_id")), "sh").checkpoint()
     sets = keyed.where(F.col("news_id") == F.col("set_id")).select("set_id", "sh")
     members = keyed.select("news_id", "set_id")
-    n = F.size("sh")
-    # ceil(t * n) in integers: (t10 * n + 9) div 10.
-    keep = n - F.floor((n * threshold_tenths + 9) / 10).cast("int") + 1
-    ordered_sh = F.transform(F.sort_array(F.transform("sh", lambda x: F.struct(F.xxhash64(x).alias("h"),
-                                                                               x.alias("s")))),
-                             lambda p: p["s"])
-    prefix = sets.select("set_id", "sh", F.explode(F.slice(ordered_sh, 1, keep)).alias("tok"))
-    a = prefix.select(F.col("set_id").alias("set_a"), F.col("sh").alias("sa"), "tok")
-    b = prefix.select(F.col("set_id").alias("set_b"), F.col("sh").alias("sb"), "tok")
-    cand = a.join(b, "tok").where(F.col("set_a") < F.col("set_b"))
+    # n - ceil(t * n) + 1, in integers.
+    keep = F.expr(f"int(n - (n * {threshold_tenths} + 9) div 10 + 1)")
+    prefix = _rare_first(sets).select("set_id", "n", F.explode(F.slice("toks", F.lit(1), keep)).alias("tok"))
+    a = prefix.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "tok")
+    b = prefix.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "tok")
+    near_sizes = F.least("n_a", "n_b") * 10 >= F.greatest("n_a", "n_b") * threshold_tenths
+    # A pair sharing several prefix shingles is found once per shingle.
+    cand = a.join(b, "tok").where((F.col("set_a") < F.col("set_b")) & near_sizes).select("set_a", "set_b").distinct()
     inter = F.size(F.array_intersect("sa", "sb"))
     jac = inter / (F.size("sa") + F.size("sb") - inter)
-    # A pair sharing several prefix shingles is found once per shingle.
-    similar = (cand.select("set_a", "set_b", jac.alias("jaccard"))
-               .where(F.col("jaccard") * 10 >= threshold_tenths)
-               .dropDuplicates(["set_a", "set_b"]))
+    similar = (cand.join(sets.select(F.col("set_id").alias("set_a"), F.col("sh").alias("sa")), "set_a")
+               .join(sets.select(F.col("set_id").alias("set_b"), F.col("sh").alias("sb")), "set_b")
+               .select("set_a", "set_b", jac.alias("jaccard"))
+               .where(F.col("jaccard") * 10 >= threshold_tenths))
     ma = members.select(F.col("set_id").alias("set_a"), F.col("news_id").alias("_ia"))
     mb = members.select(F.col("set_id").alias("set_b"), F.col("news_id").alias("_ib"))
     across = (similar.join(ma, "set_a").join(mb, "set_b")
@@ -355,27 +353,25 @@ def near_duplicate_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_pairs(distinct_stories(t.feed_payloads))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest-label propagation over an undirected edge list (src, dst) until labels settle.
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, label): the smallest node of each node's component, over an undirected edge list (src, dst).
 
-    Each round is one join and one aggregation; the labels are checkpointed
-    to the session's checkpoint folder every round so lineage stays short.
+    In each round a node takes the smallest label next to it, and then that
+    label's own label, so labels cross long chains in few rounds.  They are
+    checkpointed every round, and rounds end when no label changes.
     """
-    from marketpulse.session import checkpoint_dir
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
-        new = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    labels = nodes.select(F.col("node"), F.col("node").alias("label"), F.lit(True).alias("changed"))
+    while labels.where("changed").limit(1).count():
+        offered = (both.join(labels.select(F.col("node").alias("src"), "label"), "src")
+                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
+        near = (labels.join(offered, "node", "left")
+                .select("node", F.col("label").alias("old"), F.least("label", "offer").alias("near"))).checkpoint()
+        jump = near.select(F.col("node").alias("near"), F.col("near").alias("label"))
+        labels = (near.join(jump, "near")
+                  .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))).checkpoint()
+    return labels.select("node", "label")
 
 
 def cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,9 +379,11 @@ def cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     stories = tagged_stories(t.feed_payloads, t.aliases)
     nodes = stories.select(F.explode("related_companies").alias("node")).distinct()
-    pairs = cooccurrence_counts(stories).select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst"))
-    # Edges and nodes are small and reused by every round: cut their lineage once.
-    labels = connected_components(pairs.checkpoint(), nodes.checkpoint())
+    # Edges and nodes are reused by every round: cut their lineage once.
+    checkpoint_dir(spark)
+    pairs = (cooccurrence_counts(stories)
+             .select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst")).checkpoint())
+    labels = connected_components(pairs, nodes.checkpoint())
     degree = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
               .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

@@ -125,8 +125,7 @@ def quote_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     p = quotes.distinct_payloads(t.quote_payloads).select("payload_id", "symbol", "fetched_at", "landed_at")
     # Latest fetch time among the symbol's payloads that landed strictly earlier.
-    p = ordered.max_before(p, ["symbol"], "landed_at", "fetched_at", "_max_fetched_before",
-                           ordered.day_bucket(F.col("landed_at")))
+    p = ordered.max_before(p, ["symbol"], "landed_at", "fetched_at", "_max_fetched_before")
     delay = seconds_between(F.col("landed_at"), F.col("fetched_at"))
     return (p.select("symbol", utc_day(F.col("fetched_at")).alias("day"), delay.alias("_d"),
                      (F.col("fetched_at") < F.col("_max_fetched_before")).alias("_ooo"))
@@ -159,8 +158,7 @@ JUMP_THRESHOLD = 0.05
 def quote_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive stored quotes of a symbol whose NSE price moves more than five percent."""
     q = usable_nse(store_view(spark, data_dir)).select("symbol", "timestamp", "nse")
-    q = ordered.previous_row(q, ["symbol"], ["timestamp"], ["timestamp", "nse"],
-                             ordered.day_bucket(F.col("timestamp")))
+    q = ordered.previous_row(q, ["symbol"], ["timestamp"], ["timestamp", "nse"])
     change = F.col("nse") / F.col("prev_nse") - 1
     return (q.where(F.col("prev_nse").isNotNull())
             .select("symbol", "timestamp", F.col("prev_timestamp"), "nse", "prev_nse", change.alias("change"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.functions.arrays import ordered_pairs
 from marketpulse.functions.text import prefix_code_points, snippet_with_ellipsis
 from marketpulse.operators import articles, sentiment
 from marketpulse.schemas import SCORE
@@ -26,22 +27,12 @@ LLM_PROMPT_TEMPLATE = (
     "Text:\n{text}\n\n"
     "Return the sentiment as one of: positive, negative, or neutral. "
     "Also provide a confidence score between 0 and 1 in JSON format.")
-#: Upper bound on the configured classifier list (it is expanded per request).
-MAX_MODELS = 64
 
 
-def model_list(models: DataFrame) -> list:
-    """The configured classifiers in vote order, read once as plan configuration."""
-    rows = models.select("model_ord", "alias", "model_id").orderBy("model_ord").limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} classifiers configured")
-    return rows
-
-
-def models_array(rows: list) -> Column:
-    """The classifier list as a literal array of struct(model_ord, alias, model_id)."""
-    return F.array(*[F.struct(F.lit(r.model_ord).cast("int").alias("model_ord"), F.lit(r.alias).alias("alias"),
-                              F.lit(r.model_id).alias("model_id")) for r in rows])
+def model_list(models: DataFrame) -> Column:
+    """The configured classifiers in vote order: an array of struct(model_ord, alias, model_id), as a subquery."""
+    model = F.struct(F.col("model_ord").cast("int").alias("model_ord"), "alias", "model_id")
+    return models.agg(F.sort_array(F.collect_list(model))).scalar()
 
 
 def company_or_default(company: Column) -> Column:
@@ -73,23 +64,20 @@ def vote_stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of classifiers gives the same label on the same request."""
     t = Tables(spark, data_dir)
+    pairs = t.models.agg(F.sort_array(F.collect_list(F.struct("model_ord", "alias"))).alias("m"))
+    pairs = (pairs.where(F.size("m") >= 2).select(F.explode(ordered_pairs(F.col("m"))).alias("p"))
+             .select(F.col("p.a.alias").alias("alias_a"), F.col("p.b.alias").alias("alias_b")))
     by = sentiment.results_by_request(results_frame(t))
-    rows = model_list(t.models)
-    pairs = [(a, b) for i, a in enumerate(rows) for b in rows[i + 1:]]
-    out = None
-    for a, b in pairs:
-        ra, rb = _result_of(a.alias), _result_of(b.alias)
-        both = (ra["status"] == sentiment.STATUS_SUCCESS) & (rb["status"] == sentiment.STATUS_SUCCESS)
-        agg = by.agg(F.count(F.when(both, 1)).alias("n_both"),
-                     F.count(F.when(both & (ra["label"] == rb["label"]), 1)).alias("n_agree"))
-        agg = agg.select(F.lit(a.alias).alias("alias_a"), F.lit(b.alias).alias("alias_b"), "n_both", "n_agree")
-        out = agg if out is None else out.unionByName(agg)
-    return out.withColumn("agreement", F.when(F.col("n_both") > 0, F.col("n_agree") / F.col("n_both")))
-
-
-def _result_of(alias: str) -> Column:
-    """The result of model ``alias`` in a request's ``results`` array (null if absent)."""
-    return F.get(F.filter("results", lambda r: r["alias"] == F.lit(alias)), 0)
+    ok = by.select(F.filter("results", lambda r: r["status"] == sentiment.STATUS_SUCCESS).alias("ok"))
+    both = (ok.where(F.size("ok") >= 2).select(F.explode(ordered_pairs(F.col("ok"))).alias("p"))
+            .groupBy(F.col("p.a.alias").alias("alias_a"), F.col("p.b.alias").alias("alias_b"))
+            .agg(F.count(F.lit(1)).alias("n_both"),
+                 F.count(F.when(F.col("p.a.label") == F.col("p.b.label"), 1)).alias("n_agree")))
+    zero = F.lit(0).cast("long")
+    return (pairs.join(both, ["alias_a", "alias_b"], "left")
+            .select("alias_a", "alias_b", F.coalesce("n_both", zero).alias("n_both"),
+                    F.coalesce("n_agree", zero).alias("n_agree"))
+            .withColumn("agreement", F.when(F.col("n_both") > 0, F.col("n_agree") / F.col("n_both"))))
 
 
 def model_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,13 +136,16 @@ def scoring_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("n_requests"), F.max("requested_at").alias("last_requested")))
 
 
-def requests_with_text(t: Tables) -> DataFrame:
+def requests_with_text(t: Tables, max_text: int | None = None) -> DataFrame:
     """Every article request with its url check and its page's text (when readable).
 
     The page text is extracted once per url and joined to the requests by url;
-    AQE splits the partition of a url requested very often.
+    AQE splits the partition of a url requested very often.  With ``max_text``,
+    texts are cut to that many code points before the join.
     """
     texts = articles.latest_texts(t.article_pages)
+    if max_text is not None:
+        texts = texts.withColumn("text", prefix_code_points(F.col("text"), max_text))
     req = t.article_requests.select("request_id", "url", "company", "requested_at",
                                     url_missing(F.col("url")).alias("_no_url"))
     j = req.join(texts.withColumnRenamed("url", "_url"), req["url"] == F.col("_url"), "left").drop("_url")
@@ -162,17 +153,16 @@ def requests_with_text(t: Tables) -> DataFrame:
     return j.withColumn("_readable", readable)
 
 
-def scorable_requests(t: Tables) -> DataFrame:
-    return requests_with_text(t).where("_readable")
+def scorable_requests(t: Tables, max_text: int | None = None) -> DataFrame:
+    return requests_with_text(t, max_text).where("_readable")
 
 
 def classifier_request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classifier input per scorable request and model, cut to the classifier limit."""
     t = Tables(spark, data_dir)
-    rows = model_list(t.models)
     text = F.concat(F.lit("News about "), company_or_default(F.col("company")), F.lit(": "), F.col("text"))
-    s = scorable_requests(t).select("request_id", prefix_code_points(text, CLASSIFIER_LIMIT).alias("input_text"),
-                                    F.explode(models_array(rows)).alias("_m"))
+    s = scorable_requests(t, CLASSIFIER_LIMIT).select("request_id", prefix_code_points(text, CLASSIFIER_LIMIT).alias("input_text"),
+                                    F.explode(model_list(t.models)).alias("_m"))
     return s.select("request_id", "_m.alias", "_m.model_ord", "_m.model_id", "input_text")
 
 
@@ -200,9 +190,9 @@ STATUS_SCORED = "scored"
 
 def ensemble_frame(t: Tables) -> DataFrame:
     """Ensemble verdict of every article request (see :func:`ensemble_sentiment`)."""
-    rows = model_list(t.models)
     results = sentiment.results_by_request(results_frame(t))
-    req = requests_with_text(t).join(results, "request_id", "left")
+    req = (requests_with_text(t).join(results, "request_id", "left")
+           .withColumn("_models", model_list(t.models)))
     have = F.coalesce(F.col("results"), F.array().cast(results.schema["results"].dataType))
 
     def complete(m):
@@ -215,7 +205,7 @@ def ensemble_frame(t: Tables) -> DataFrame:
                            F.lit(None).cast("string").alias("raw_response"))
         return F.coalesce(found, missing)
 
-    full = F.transform(models_array(rows), complete)
+    full = F.transform("_models", complete)
     status = (F.when(F.col("_no_url"), F.lit(STATUS_INVALID))
               .when(~F.col("_readable"), F.lit(STATUS_FETCH_FAILED)).otherwise(F.lit(STATUS_SCORED)))
     x = req.select("request_id", "url", company_or_default(F.col("company")).alias("company"),

@@ -121,7 +121,7 @@ def news_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     store = quotes.store_latest(quotes.resolve_outcomes(t.quote_payloads)) \
         .select("symbol", F.col("timestamp").alias("quote_ts"), "fetch_id", "nse_price")
     out = ordered.asof_latest(probes, store, ["symbol"], "first_seen", "quote_ts", "fetch_id",
-                              ["quote_ts", "nse_price"], ordered.day_bucket)
+                              ["quote_ts", "nse_price"])
     return out.select("news_id", "ticker", "symbol", "first_seen", "quote_ts", "nse_price")
 
 

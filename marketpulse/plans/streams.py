@@ -99,13 +99,11 @@ SESSION_GAP_S = 30 * 60
 def burst_sessions(stories: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Per ticker, maximal runs of stories less than ``gap_s`` apart (session windows)."""
     rows = stories.select("news_id", "first_seen", F.explode("related_companies").alias("ticker"))
-    rows = ordered.previous_row(rows, ["ticker"], ["first_seen", "news_id"], ["first_seen"],
-                                ordered.day_bucket(F.col("first_seen")))
+    rows = ordered.previous_row(rows, ["ticker"], ["first_seen", "news_id"], ["first_seen"])
     gap = F.unix_micros("first_seen") - F.unix_micros("prev_first_seen")
     starts = rows.withColumn("_start", F.when(F.col("prev_first_seen").isNull() | (gap >= gap_s * 1_000_000),
                                               F.col("first_seen")))
-    tagged = ordered.max_before(starts, ["ticker"], "first_seen", "_start", "session_start",
-                                ordered.day_bucket(F.col("first_seen")), inclusive=True)
+    tagged = ordered.max_before(starts, ["ticker"], "first_seen", "_start", "session_start", inclusive=True)
     return (tagged.groupBy("ticker", "session_start").agg(
         (F.max("first_seen") + F.make_interval(secs=F.lit(gap_s))).alias("session_end"),
         F.count(F.lit(1)).alias("n_items")))

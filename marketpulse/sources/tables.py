@@ -45,17 +45,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy parsing when the scan yields too few splits.
-
-    A payload file written as one row group is read by one task; parsing its
-    bodies would then run on one core.  When the scan has fewer partitions
-    than the default parallelism, rows are redistributed round-robin first.
-    Large inputs already arrive in many splits and pass through unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

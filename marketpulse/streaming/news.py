@@ -131,16 +131,21 @@ def run_news_poll(spark: SparkSession, payloads: DataFrame, seen: DataFrame, ali
 
 
 def start_news_stream(spark: SparkSession, source_glob: str, seen: DataFrame | None, aliases: DataFrame,
-                      store_root: str, checkpoint: str, max_files_per_trigger: int = 1, clock=None,
-                      trigger_once_available: bool = True):
-    """Start the feed stream: each micro-batch runs :func:`ingest_batch` with its epoch as batch id."""
+                      store_root: str, checkpoint: str, clock=None, trigger_once_available: bool = True,
+                      batch_size: dict = stores.BATCH_SIZE, compact_every: int = stores.COMPACT_EVERY):
+    """Start the feed stream: each micro-batch runs :func:`ingest_batch` with its epoch as batch id.
+
+    ``batch_size`` holds the file source's option for the size of a batch; the
+    store is compacted after every ``compact_every`` batches.
+    """
     store = NewsStore(store_root)
     source = (spark.readStream.schema(schemas.FEED_PAYLOADS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
+              .options(**batch_size).parquet(source_glob))
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(spark, batch, seen, aliases, store, epoch_id, now())
+        stores.compact_when_due(spark, store, epoch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once_available else writer

@@ -141,34 +141,40 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, store: QuoteStore, batch
 
 
 def start_quote_stream(spark: SparkSession, source_glob: str, store_root: str, checkpoint: str,
-                       with_bars: bool = False, max_files_per_trigger: int = 1):
-    """Start the quote stream over landed attempt files; each micro-batch runs :func:`ingest_batch`."""
+                       with_bars: bool = False, batch_size: dict = stores.BATCH_SIZE,
+                       compact_every: int = stores.COMPACT_EVERY):
+    """Start the quote stream over landed attempt files; each micro-batch runs :func:`ingest_batch`.
+
+    ``batch_size`` holds the file source's option for the size of a batch; the
+    store is compacted after every ``compact_every`` batches.
+    """
     store = QuoteStore(store_root)
     source = (spark.readStream.schema(schemas.QUOTE_PAYLOADS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
+              .options(**batch_size).parquet(source_glob))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(spark, batch, store, epoch_id, with_bars)
+        stores.compact_when_due(spark, store, epoch_id, compact_every)
 
     return (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def start_watermarked_bars(spark: SparkSession, source_glob: str, out_path: str, checkpoint: str,
-                           watermark: str = "10 minutes", max_files_per_trigger: int = 1):
+                           watermark: str = "10 minutes", batch_size: dict = stores.BATCH_SIZE):
     """Hourly NSE bars from successful attempts, finalized by an event-time watermark.
 
-    Rows arriving after the watermark has passed their window are dropped;
+    A payload delivered again is counted once.  Rows arriving after the watermark has passed are dropped;
     each window is written once, when the watermark closes it.
     """
     from marketpulse.functions.text import decimal_text_value, is_positive_decimal_text
     source = (spark.readStream.schema(schemas.QUOTE_PAYLOADS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
+              .options(**batch_size).parquet(source_glob))
     body = F.col("body")
     nse = F.get_json_object(body, "$.currentPrice.NSE")
     ok = source.where((F.col("status_code") == 200) & is_positive_decimal_text(nse))
-    bars = (ok.select("symbol", F.col("fetched_at").alias("ts"), decimal_text_value(nse).alias("nse"))
-            .withWatermark("ts", watermark)
+    bars = (ok.select("payload_id", "symbol", F.col("fetched_at").alias("ts"), decimal_text_value(nse).alias("nse"))
+            .withWatermark("ts", watermark).dropDuplicates(["payload_id", "ts"])
             .groupBy("symbol", F.window("ts", "1 hour").alias("w"))
             .agg(F.min_by("nse", "ts").alias("open"), F.max("nse").alias("high"), F.min("nse").alias("low"),
                  F.max_by("nse", "ts").alias("close"), F.count(F.lit(1)).alias("n_quotes"))

@@ -11,6 +11,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import brute
@@ -107,7 +108,7 @@ def test_asof_against_loop(spark):
         [("A", dt.datetime(2026, 1, 1, 23), 10, "x"), ("A", dt.datetime(2026, 1, 2, 10), 11, "y"),
          ("A", dt.datetime(2026, 1, 2, 10), 12, "z"), ("B", dt.datetime(2026, 1, 1, 1), 13, "w")],
         "symbol string, qts timestamp, fid int, v string")
-    out = ordered.asof_latest(probes, build, ["symbol"], "ts", "qts", "fid", ["qts", "v"], ordered.day_bucket)
+    out = ordered.asof_latest(probes, build, ["symbol"], "ts", "qts", "fid", ["qts", "v"])
     got = {r.pid: r.v for r in out.collect()}
     # probe 1 falls back to the previous day's quote; probe 4 ties at 10:00 and takes the larger fid.
     assert got == {1: "x", 2: "z", 3: None, 4: "z"}
@@ -250,14 +251,38 @@ def test_fetch_retry_policy(spark):
     assert [fetch.RetryPolicy().delay(n) for n in (1, 2, 3)] == [2.0, 4.0, 8.0]
 
 
-def test_tagging_paths_agree(spark, small):
-    t = Tables(spark, small)
-    stories = news.distinct_stories(t.feed_payloads).select("news_id", "title", "description")
+def test_tags_of_odd_keywords(spark):
     from marketpulse.operators import feeds
-    inline = feeds.tag_items(stories, t.aliases)
-    joined = feeds.tag_items(stories, t.aliases, max_inline=0)
-    cols = ["news_id", "related_companies", "matched_keywords"]
-    assert sorted(map(tuple, inline.select(*cols).collect())) == sorted(map(tuple, joined.select(*cols).collect()))
+    # Made-up stories and keywords, two of them without a letter or digit.
+    stories = spark.createDataFrame([("a", "Profit at ++ rises", "x"), ("b", "C++ and M&M", None), ("c", "", "plain")],
+                                    "news_id string, title string, description string")
+    aliases = spark.createDataFrame([("++", "PLUS"), ("m&m", "MM"), ("&", None), ("profit at", "PA"), ("plai", "NO")],
+                                    "keyword string, symbol string")
+    got = {r.news_id: (r.related_companies, r.matched_keywords) for r in feeds.tag_items(stories, aliases).collect()}
+    assert got == {"a": (["PA", "PLUS"], ["++", "profit at"]), "b": (["MM"], ["m&m"]), "c": ([], [])}
+
+
+def test_components_of_a_long_chain(spark):
+    names = [f"n{i * 77 % 200:03d}" for i in range(200)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])) + [("x1", "x0")], "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in [*names, "x0", "x1", "y"]], "node string")
+    got = {r.node: r.label for r in news.connected_components(edges, nodes).collect()}
+    assert got == {**dict.fromkeys(names, "n000"), "x0": "x0", "x1": "x0", "y": "y"}
+
+
+def test_order_operators_on_one_hot_day(spark):
+    # Nearly all rows belong to one key and one hour, with ties in time.
+    rows = [("hot" if i % 50 else "cold", i, i * 37 % 1000, (i * 7919) % 5000) for i in range(20_000)]
+    df = (spark.createDataFrame(rows, "k string, id int, s int, v int")
+          .withColumn("ts", F.timestamp_seconds(F.col("s") + 1_780_000_000)))
+    assert ordered.in_ranges(df, ["k"], ["ts"]).where("k = 'hot'").select("_range").distinct().count() > 1
+    by_key = Window.partitionBy("k")
+    want = (df.withColumn("p", F.lag("v").over(by_key.orderBy("ts", "id")))
+            .withColumn("m", F.max("v").over(by_key.orderBy("s").rangeBetween(Window.unboundedPreceding, -1))))
+    got = ordered.previous_row(df, ["k"], ["ts", "id"], ["v"]).withColumnRenamed("prev_v", "p")
+    got = ordered.max_before(got, ["k"], "ts", "v", "m")
+    cols = ["id", "p", "m"]
+    assert sorted(map(str, got.select(*cols).collect())) == sorted(map(str, want.select(*cols).collect()))
 
 
 def test_near_duplicates_with_repeated_texts(spark):

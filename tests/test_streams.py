@@ -16,6 +16,7 @@ from marketpulse.streaming import news as news_stream
 from marketpulse.streaming import quotes as quote_stream
 
 CLOCK = dt.datetime(2026, 7, 1, 12, 0, 0)
+ONE_FILE = {"maxFilesPerTrigger": 1}
 
 
 def _split(src_file: str, out_dir: str, order_col: str, n: int, reverse_halves: bool = False) -> list[str]:
@@ -49,7 +50,7 @@ def test_news_stream_matches_batch(spark, sf0001, scratch, reverse):
     t = Tables(spark, sf0001)
     root = os.path.join(scratch, "out")
     q = news_stream.start_news_stream(spark, land, t.seen_news, t.aliases, root, os.path.join(scratch, "ck"),
-                                      clock=lambda: CLOCK)
+                                      clock=lambda: CLOCK, batch_size=ONE_FILE, compact_every=2)
     q.awaitTermination()
     got = news_stream.NewsStore(root).view(spark)
     want = news.news_poll_ingest(spark, sf0001)
@@ -64,11 +65,13 @@ def test_news_stream_restart_and_replay(spark, sf0001, scratch):
     root, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for p in parts[:2]:
         os.link(p, os.path.join(land, os.path.basename(p)))
-    news_stream.start_news_stream(spark, land, t.seen_news, t.aliases, root, ck, clock=lambda: CLOCK).awaitTermination()
+    news_stream.start_news_stream(spark, land, t.seen_news, t.aliases, root, ck, clock=lambda: CLOCK,
+                                  batch_size=ONE_FILE).awaitTermination()
     first = news_stream.NewsStore(root).view(spark).count()
     for p in parts[2:]:
         os.link(p, os.path.join(land, os.path.basename(p)))
-    news_stream.start_news_stream(spark, land, t.seen_news, t.aliases, root, ck, clock=lambda: CLOCK).awaitTermination()
+    news_stream.start_news_stream(spark, land, t.seen_news, t.aliases, root, ck, clock=lambda: CLOCK,
+                                  batch_size=ONE_FILE).awaitTermination()
     store = news_stream.NewsStore(root)
     want = news.news_poll_ingest(spark, sf0001)
     assert 0 < first < want.count()
@@ -101,7 +104,8 @@ def test_quote_stream_late_attempts(spark, sf001, scratch):
     land = os.path.join(scratch, "land", "quote_payloads.parquet")
     _split(os.path.join(sf001, "quote_payloads.parquet"), land, "landed_at", 3)
     root = os.path.join(scratch, "out")
-    q = quote_stream.start_quote_stream(spark, land, root, os.path.join(scratch, "ck"), with_bars=True)
+    q = quote_stream.start_quote_stream(spark, land, root, os.path.join(scratch, "ck"), with_bars=True,
+                                        batch_size=ONE_FILE, compact_every=2)
     q.awaitTermination()
     store = quote_stream.QuoteStore(root)
     cols = ["fetch_id", "symbol", "bse_price", "nse_price", "timestamp", "last_updated"]
