@@ -99,7 +99,16 @@ def test_burst_sessions_against_loop(spark, small):
     assert got == want
 
 
-def test_asof_against_loop(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables would otherwise fit one range."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, "true")
+
+
+def test_asof_against_loop(spark, many_ranges):
     probes = spark.createDataFrame(
         [(1, "A", dt.datetime(2026, 1, 2, 9)), (2, "A", dt.datetime(2026, 1, 5, 0)),
          (3, "B", dt.datetime(2026, 1, 1, 0)), (4, "A", dt.datetime(2026, 1, 2, 10, 0))],
@@ -270,7 +279,7 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(names, "n000"), "x0": "x0", "x1": "x0", "y": "y"}
 
 
-def test_order_operators_on_one_hot_day(spark):
+def test_order_operators_on_one_hot_day(spark, many_ranges):
     # Nearly all rows belong to one key and one hour, with ties in time.
     rows = [("hot" if i % 50 else "cold", i, i * 37 % 1000, (i * 7919) % 5000) for i in range(20_000)]
     df = (spark.createDataFrame(rows, "k string, id int, s int, v int")
