@@ -1,9 +1,11 @@
 """A word language model of a whole corpus, and the texts' probabilities under it.
 
-The model is an interpolated modified Kneser-Ney model of word pairs.  Spark counts words and
-pairs and merges the counts into sorted hash arrays in the shared folder, one file for each range
-of hashes.  Workers map these files into memory and search them, so neither the driver nor a
-worker ever holds the model.
+The model is an interpolated modified Kneser-Ney model of runs of words, up to ``ORDER`` words long.
+Spark counts words and pairs and merges them into sorted hash arrays in the shared folder, one file
+for each range of hashes.  A longer run is the run without its first word together with the run
+without its last word, so it is found by the numbers of these two, and its file is that of the
+former.  Workers map these files into memory and search them, so neither the driver nor a worker
+ever holds the model.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from marketpulse.llm.language_id import is_held_out
 from marketpulse.llm.storage import local_path, run_folder, short_batches
 from marketpulse.sources.tables import read_table
 
+#: Words of the longest runs; all but the last of them are the context of the last.
+ORDER = 3
 #: Ends each text, and stands before its first word.  No word contains it.
 END = "\n"
 #: Bytes of text whose words are handled at once; a longer text is handled by itself.
@@ -35,6 +39,8 @@ DOCUMENTS_PER_FILE = 20_000
 #: An odd factor spreads pairs of word numbers over all hashes; its inverse brings them back.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+#: In the key of a longer run, bits for the number of its context; those above are for its place in the file.
+CONTEXT_BITS = 40
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -82,23 +88,26 @@ def unpacked(data: bytes, length: int, n_columns: int) -> list[np.ndarray]:
     return [np.cumsum(columns[0], dtype=np.uint64), *columns[1:]]
 
 
-def runs(counted: Iterator[tuple[np.ndarray, np.ndarray]], bits: int) -> Iterator[pa.RecordBatch]:
-    """Merges counts within a task and deals them out by the first ``bits`` bits of their keys."""
-    keys, counts = [], []
+def runs(counted: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], n_parts: int) -> Iterator[pa.RecordBatch]:
+    """Merges counts within a task and deals them out; ``counted`` has the part of each key, the key and its count."""
+    gathering = []
 
     def deal():
-        all_keys, sums = merged(np.concatenate(keys), np.concatenate(counts))
-        cuts = np.searchsorted(all_keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        parts = [(i, b - a, packed(all_keys[a:b], sums[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int64(), pa.int64(), pa.binary()))], ["part", "n", "run"])
-
-    for some_keys, some_counts in counted:
-        keys.append(some_keys)
-        counts.append(some_counts)
-        if sum(map(len, keys)) >= COUNTS_AT_ONCE:
+        parts, keys, counts = map(np.concatenate, zip(*gathering))
+        order = np.argsort(parts, kind="stable")
+        cuts, rows = np.searchsorted(parts[order], np.arange(n_parts + 1)), []
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a:
+                some_keys, sums = merged(keys[order[a:b]], counts[order[a:b]])
+                rows.append((i, len(some_keys), packed(some_keys, sums)))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["part", "n", "run"])
+
+    for some in counted:
+        gathering.append(some)
+        if sum(len(keys) for _, keys, _ in gathering) >= COUNTS_AT_ONCE:
             yield deal()
-            keys, counts = [], []
-    if sum(map(len, keys)):
+            gathering = []
+    if sum(len(keys) for _, keys, _ in gathering):
         yield deal()
 
 
@@ -117,21 +126,29 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(temporary, f"{folder}/{name}.npy")
 
 
+def smallest(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in as few bytes as the highest of them needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 class Files:
-    """Arrays in files by ranges of sorted hashes, mapped into memory."""
+    """Runs of ``order`` words in files, mapped into memory.  A run's number is its place in all files."""
+
+    def __init__(self, folder: str, order: int, bits: int, offsets: np.ndarray):
+        self.folder, self.order, self.bits, self.offsets, self.mapped = folder, order, bits, offsets, {}
 
-    def __init__(self, folder: str, keys: str, bits: int, offsets: np.ndarray):
-        self.bits, self.offsets = bits, offsets
-        self.load = lambda name, i: np.load(f"{folder}/{name}-{i}.npy", mmap_mode="r")
-        self.keys = keys
+    def load(self, name: str, i: int) -> np.ndarray:
+        if (name, i) not in self.mapped:
+            self.mapped[name, i] = np.load(f"{self.folder}/{name}-{i}.npy", mmap_mode="r")
+        return self.mapped[name, i]
 
     def find(self, wanted: np.ndarray, *columns: str) -> list[np.ndarray]:
-        """Numbers of the sorted hashes ``wanted`` (-1 if missing), and their values in ``columns`` (0 if missing)."""
+        """Numbers of the sorted hashes ``wanted`` of words or pairs (-1 if missing), and their values in ``columns`` (0 if missing)."""
         out = [np.full(len(wanted), -1, np.int64), *(np.zeros(len(wanted), np.int64) for _ in columns)]
         cuts = np.searchsorted(wanted >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b and self.offsets[i] < self.offsets[i + 1]:
-                keys = self.load(self.keys, i)
+                keys = self.load(f"keys{self.order}", i)
                 at = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
                 hit = np.flatnonzero(keys[at] == wanted[a:b])
                 out[0][a + hit] = self.offsets[i] + at[hit]
@@ -139,6 +156,52 @@ class Files:
                     column[a + hit] = self.load(name, i)[at[hit]]
         return out
 
+    def by_file(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Files that hold any of ``numbers``, which of these, and their places in the file.
+
+        The number after the last belongs to the last file; it stands for the context before a text.
+        """
+        order, ends = np.argsort(numbers), self.offsets.copy()
+        ends[-1] += 1
+        cuts = np.searchsorted(numbers[order], ends)
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                yield i, order[a:b], numbers[order[a:b]] - self.offsets[i]
+
+    def counts(self, numbers: np.ndarray, longest: bool) -> np.ndarray:
+        """How often the longest runs occur, and after how many different words shorter ones do; 0 for -1."""
+        out = np.zeros(len(numbers), np.int64)
+        for i, which, at in self.by_file(numbers):
+            if longest:
+                out[which] = self.load(f"counts{self.order}", i)[at]
+            else:
+                starts = self.load(f"starts{self.order + 1}", i)
+                out[which] = starts[at + 1].astype(np.int64) - starts[at]
+        return out
+
+    def contexts(self, numbers: np.ndarray) -> np.ndarray:
+        """Of runs as contexts: the sum of the counts after them, and how many of these are 1, 2, and more; 0 for -1."""
+        out = np.zeros((4, len(numbers)), np.int64)
+        for i, which, at in self.by_file(numbers):
+            out[:, which] = self.load(f"kinds{self.order}", i)[self.load(f"kind{self.order}", i)[at]].T
+        return out
+
+    def longer(self, shorter: Files, suffix: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Numbers of the runs with these numbers of their suffixes and contexts among ``shorter`` runs; -1 if missing."""
+        out = np.full(len(suffix), -1, np.int64)
+        both = np.flatnonzero((suffix >= 0) & (context >= 0))
+        for i, which, at in shorter.by_file(suffix[both]):
+            starts, contexts, wanted = self.load(f"starts{self.order}", i), self.load(f"contexts{self.order}", i), context[both[which]]
+            low, high = starts[at].astype(np.int64), starts[at + 1].astype(np.int64)
+            end, last = high, len(contexts) - 1
+            while (open_ := low < high).any():
+                middle = (low + high) // 2
+                less = contexts[np.minimum(middle, last)] < wanted
+                low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
+            hit = np.flatnonzero((low < end) & (contexts[np.minimum(low, last)] == wanted))
+            out[both[which[hit]]] = self.offsets[i] + low[hit]
+        return out
+
 
 class WordModel(NamedTuple):
     """Where the arrays lie, and the few numbers that belong to all words."""
@@ -146,11 +209,12 @@ class WordModel(NamedTuple):
     folder: str
     word_bits: int
     word_offsets: np.ndarray
-    pair_bits: int
-    pair_offsets: np.ndarray
+    run_bits: int
+    #: For runs of two words, three words and so on: where each file's numbers start.
+    run_offsets: list[np.ndarray]
     tokens: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    #: What is taken from the counts of words, of pairs and so on.
+    discounts: list[np.ndarray]
     #: Share of the probability of single words that all words, known or not, share evenly.
     even_share: float
 
@@ -158,11 +222,10 @@ class WordModel(NamedTuple):
     def words(self) -> int:
         return int(self.word_offsets[-1])
 
-    def word_files(self) -> Files:
-        return Files(self.folder, "words", self.word_bits, self.word_offsets)
-
-    def pair_files(self) -> Files:
-        return Files(self.folder, "pairs", self.pair_bits, self.pair_offsets)
+    def files(self) -> list[Files]:
+        """Of words, of pairs and so on."""
+        return [Files(self.folder, 1, self.word_bits, self.word_offsets),
+                *(Files(self.folder, n, self.run_bits, offsets) for n, offsets in enumerate(self.run_offsets, 2))]
 
 
 def discounts(once_to_four: np.ndarray) -> np.ndarray:
@@ -181,124 +244,211 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)) * np.uint64(FACTOR)
 
 
-def _before(places: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
-    out = np.empty_like(places)
-    out[1:] = places[:-1]
-    out[starts] = end
+def _before(numbers: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """The number before each, and ``first`` where a text starts."""
+    out = np.empty_like(numbers)
+    out[1:] = numbers[:-1]
+    out[starts] = first
     return out
 
 
+def _run_numbers(files: list[Files], numbers: np.ndarray, starts: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For pairs, runs of three words and so on that end at each token: the numbers of their contexts, and their own."""
+    for shorter, here in zip(files, files[1:]):
+        context = _before(numbers, starts, end if here.order == 2 else shorter.offsets[-1])
+        if here.order == 2:
+            both, found = np.flatnonzero((numbers >= 0) & (context >= 0)), np.full(len(numbers), -1, np.int64)
+            keys = _pair_keys(context[both], numbers[both])
+            order = np.argsort(keys)
+            found[both[order]] = here.find(keys[order])[0]
+            numbers = found
+        else:
+            numbers = here.longer(shorter, numbers, context)
+        yield context, numbers
+
+
+def _few(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
+
+
+def _hash_parts(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
+
+
+def _offsets(found: list, n_parts: int) -> np.ndarray:
+    sizes = np.zeros(n_parts + 1, np.int64)
+    for row in found:
+        sizes[row["part"] + 1] = row["n"]
+    return np.cumsum(sizes)
+
+
 def _count_words(texts: DataFrame, folder: str, bits: int) -> tuple[np.ndarray, int]:
     """Writes the words' hashes and counts; returns where each file's word numbers start, and all tokens."""
 
     def count(batches):
-        return runs(((hashes, np.bincount(places, minlength=len(hashes)).astype(np.uint64))
-                     for batch in batches for _, hashes, places, _ in tokens(batch.column(0))), bits)
+        return runs(((_hash_parts(hashes, bits), hashes, np.bincount(places, minlength=len(hashes)).astype(np.uint64))
+                     for batch in batches for _, hashes, places, _ in tokens(batch.column(0))), 1 << bits)
 
     def write(table: pa.Table) -> pa.Table:
         part, (keys, counts) = table["part"][0].as_py(), gathered(table)
-        save(folder, f"words-{part}", keys)
-        save(folder, f"counts-{part}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
+        save(folder, f"keys1-{part}", keys)
+        save(folder, f"counts1-{part}", smallest(counts))
         return pa.table({"part": [part], "n": [len(keys)], "total": [int(counts.sum())]})
 
     found = texts.mapInArrow(count, "part long, n long, run binary").groupBy("part").applyInArrow(write, "part long, n long, total long").collect()
-    sizes = np.zeros((1 << bits) + 1, np.int64)
-    for row in found:
-        sizes[row["part"] + 1] = row["n"]
-    return np.cumsum(sizes), sum(row["total"] for row in found)
+    return _offsets(found, 1 << bits), sum(row["total"] for row in found)
 
 
-def learn(docs: DataFrame, folder: str) -> WordModel:
-    """Learns from all texts of ``docs`` and writes the model's arrays to ``folder``, which all machines mount."""
-    short_batches(docs.sparkSession)
-    texts, word_bits = docs.select(F.col("text").cast("string")), _bits(docs.count() / DOCUMENTS_PER_FILE)
-    word_offsets, n_tokens = _count_words(texts, folder, word_bits)
-    if word_offsets[-1] >= 1 << 32:
-        raise ValueError("the corpus has more different words than pairs of 32-bit numbers can name")
-    words, pair_bits = Files(folder, "words", word_bits, word_offsets), _bits(n_tokens / TOKENS_PER_FILE)
+def _count_runs(texts: DataFrame, files: list[Files], bits: int, longest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Writes the runs that are one word longer than the last of ``files``.
 
-    def count(batches):
-        def pairs():
-            for batch in batches:
-                for _, hashes, places, starts in tokens(batch.column(0)):
-                    order = np.argsort(hashes)
-                    numbers = np.empty(len(hashes), np.int64)
-                    numbers[order] = words.find(hashes[order])[0]
-                    word = numbers[places]
-                    yield merged(_pair_keys(_before(word, starts, numbers[-1]), word), np.ones(len(word), np.uint64))
-        return runs(pairs(), pair_bits)
-
-    def summary(of: int, keys: np.ndarray, *sums: np.ndarray):
-        """Rows for the files of words, with sums by word number."""
-        cuts = np.searchsorted(keys, word_offsets)
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a:
-                yield {"part": i, "kind": of, "n": int(b - a), "run": packed(keys[a:b], *(s[a:b] for s in sums))}
+    Returns where each file's numbers start, how many runs occur once to four times, and how many of the
+    shorter runs come after one to four different words.
+    """
+    folder, order, shorter = files[0].folder, len(files) + 1, files[-1]
+
+    def of_texts(batches):
+        for batch in batches:
+            for _, hashes, places, starts in tokens(batch.column(0)):
+                by_hash, numbers = np.argsort(hashes), np.empty(len(hashes), np.int64)
+                numbers[by_hash] = files[0].find(hashes[by_hash])[0]
+                word, end = numbers[places], numbers[-1]
+                if order == 2:
+                    keys, counts = merged(_pair_keys(_before(word, starts, end), word), np.ones(len(word), np.uint64))
+                    yield _hash_parts(keys, bits), keys, counts
+                else:
+                    *_, (_, suffix) = _run_numbers(files, word, starts, end)
+                    part = np.searchsorted(shorter.offsets, suffix, side="right") - 1
+                    keys = (suffix - shorter.offsets[part]) << CONTEXT_BITS | _before(suffix, starts, shorter.offsets[-1])
+                    yield part.astype(np.min_scalar_type((1 << bits) - 1)), keys.astype(np.uint64), np.ones(len(keys), np.uint64)
 
     def write(table: pa.Table) -> pa.Table:
         part, (keys, counts) = table["part"][0].as_py(), gathered(table)
-        save(folder, f"pairs-{part}", keys)
-        save(folder, f"pair_counts-{part}", counts.astype(np.uint32))
-        numbers = keys * np.uint64(INVERSE)
-        before, after = numbers >> np.uint64(32), np.sort(numbers & np.uint64(0xFFFFFFFF))
-        order = np.argsort(before)
-        before, kind = before[order], np.minimum(counts[order], 3)
-        first = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
-        rows = list(summary(1, before[first], *(np.add.reduceat((kind == k).astype(np.uint64), first) for k in (1, 2, 3))))
-        first = np.flatnonzero(np.append(True, after[1:] != after[:-1]))
-        rows += summary(2, after[first], np.diff(np.append(first, len(after))))
-        few = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
-        rows.append({"part": -1 - part, "kind": 0, "n": len(keys), "run": few.astype("<i8").tobytes()})
-        return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("kind", pa.int64()), ("n", pa.int64()), ("run", pa.binary())]))
-
-    def sum_up(table: pa.Table) -> pa.Table:
-        """Of each word: pairs it begins by their counts (1, 2, more), and how many words it follows."""
+        after = []
+        if order == 2:
+            save(folder, f"keys2-{part}", keys)
+        else:
+            save(folder, f"contexts{order}-{part}", smallest(keys & np.uint64((1 << CONTEXT_BITS) - 1)))
+            size = shorter.offsets[part + 1] - shorter.offsets[part]
+            after = np.bincount((keys >> np.uint64(CONTEXT_BITS)).astype(np.int64), minlength=size)
+            save(folder, f"starts{order}-{part}", smallest(np.append(0, np.cumsum(after))))
+        if longest:
+            save(folder, f"counts{order}-{part}", smallest(counts))
+        return pa.table({"part": [part], "n": [len(keys)], "few": [_few(counts)], "after": [_few(np.array(after))]})
+
+    found = (texts.mapInArrow(lambda batches: runs(of_texts(batches), 1 << bits), "part long, n long, run binary").groupBy("part")
+             .applyInArrow(write, "part long, n long, few array<long>, after array<long>").collect())
+    return _offsets(found, 1 << bits), *(sum((np.array(row[c]) for row in found), np.zeros(4)) for c in ("few", "after"))
+
+
+def _sum_up_contexts(spark: SparkSession, shorter: Files, here: Files, longest: bool) -> np.ndarray:
+    """Writes what follows each of the ``shorter`` runs, and for words also how many words each follows.
+
+    Returns how many words follow one, two, three, four, and three or more different words.
+    """
+    ends = shorter.offsets.copy()
+    ends[-1] += 1
+
+    def summary(part: int, kind: int, keys: np.ndarray, *sums: np.ndarray):
+        """Rows for the files of shorter runs; the first part has one for every file, so that each is written."""
+        cuts = np.searchsorted(keys, ends)
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a or part == 0:
+                yield {"part": i, "kind": kind, "n": int(b - a), "run": packed(keys[a:b], *(s[a:b] for s in sums))}
+
+    def read(batches):
+        for part in (i for batch in batches for i in batch.column(0).to_pylist()):
+            n, after = int(here.offsets[part + 1] - here.offsets[part]), np.zeros(0, np.int64)
+            if here.order == 2:
+                numbers = (here.load("keys2", part) if n else np.zeros(0, np.uint64)) * np.uint64(INVERSE)
+                before, after = numbers >> np.uint64(32), np.sort(numbers & np.uint64(0xFFFFFFFF))
+            else:
+                before = here.load(f"contexts{here.order}", part) if n else np.zeros(0, np.int64)
+            counts = here.counts(np.arange(here.offsets[part], here.offsets[part + 1]), longest)
+            order = np.argsort(before)
+            before, counts = before[order].astype(np.int64), counts[order]
+            first = np.flatnonzero(np.diff(before, prepend=-1))
+            sums = [np.add.reduceat(c, first) if n else c for c in (counts, *((np.minimum(counts, 3) == k).astype(np.int64) for k in (1, 2, 3)))]
+            rows = list(summary(part, 1, before[first], *sums))
+            if here.order == 2:
+                first = np.flatnonzero(np.diff(after.astype(np.int64), prepend=-1))
+                rows += summary(part, 2, after[first].astype(np.int64), np.diff(np.append(first, len(after))))
+            yield from pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("kind", pa.int64()), ("n", pa.int64()), ("run", pa.binary())])).to_batches()
+
+    def write(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        if part < 0:
-            return pa.table({"part": pa.array([part], pa.int64()), "n": table["n"].combine_chunks(), "few": [np.frombuffer(table["run"][0].as_py(), "<i8").tolist()]})
-        sums = np.zeros((4, word_offsets[part + 1] - word_offsets[part]), np.uint32)
+        sums, follows = np.zeros((ends[part + 1] - shorter.offsets[part], 4), np.int64), np.zeros(ends[part + 1] - shorter.offsets[part], np.int64)
         for kind, n, run in zip(*(table[c].to_pylist() for c in ("kind", "n", "run"))):
-            keys, *values = unpacked(run, n, 4 if kind == 1 else 2)
-            sums[(slice(0, 3) if kind == 1 else slice(3, 4)), (keys - np.uint64(word_offsets[part])).astype(np.int64)] += np.array(values, np.uint32)
-        for name, column in zip(("once", "twice", "more", "follows"), sums):
-            save(folder, f"{name}-{part}", column)
-        few = np.append(np.bincount(np.minimum(sums[3], 5), minlength=6)[1:5], (sums[3] >= 3).sum())
-        return pa.table({"part": pa.array([part], pa.int64()), "n": [0], "few": [few.tolist()]})
-
-    found = (texts.mapInArrow(count, "part long, n long, run binary").groupBy("part")
-             .applyInArrow(write, "part long, kind long, n long, run binary").groupBy("part")
-             .applyInArrow(sum_up, "part long, n long, few array<long>").collect())
-    sizes = np.zeros((1 << pair_bits) + 1, np.int64)
-    for row in found:
-        if row["part"] < 0:
-            sizes[-row["part"]] = row["n"]
-    pair_offsets = np.cumsum(sizes)
-    of_pairs = sum((np.array(r["few"]) for r in found if r["part"] < 0), np.zeros(4))
-    of_words = sum((np.array(r["few"]) for r in found if r["part"] >= 0), np.zeros(5))
+            keys, *values = unpacked(run, n, 5 if kind == 1 else 2)
+            at = keys.astype(np.int64) - shorter.offsets[part]
+            if kind == 1:
+                sums[at] += np.array(values, np.int64).T
+            else:
+                follows[at] += values[0].astype(np.int64)
+        # Few different rows occur, so each run has only the number of its row.
+        coded = pa.Array.from_buffers(pa.binary(32), len(sums), [None, pa.py_buffer(sums)]).dictionary_encode()
+        save(shorter.folder, f"kinds{shorter.order}-{part}", np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.int64).reshape(-1, 4))
+        save(shorter.folder, f"kind{shorter.order}-{part}", smallest(coded.indices.to_numpy()))
+        if here.order == 2:
+            save(shorter.folder, f"follows-{part}", smallest(follows))
+        return pa.table({"few": [[*_few(follows), int((follows >= 3).sum())]]})
+
+    found = (spark.range(0, 1 << here.bits, 1, 1 << here.bits).mapInArrow(read, "part long, kind long, n long, run binary")
+             .groupBy("part").applyInArrow(write, "few array<long>").collect())
+    return sum((np.array(row["few"]) for row in found), np.zeros(5))
+
+
+def learn(docs: DataFrame, folder: str, order: int = ORDER) -> WordModel:
+    """Learns runs of up to ``order`` words (2 at least) from all texts of ``docs``.
+
+    The model's arrays go to ``folder``, which all machines mount.
+    """
+    if order < 2:
+        raise ValueError("the model needs runs of two words at least")
+    spark = docs.sparkSession
+    short_batches(spark)
+    texts, word_bits = docs.select(F.col("text").cast("string")), _bits(docs.count() / DOCUMENTS_PER_FILE)
+    word_offsets, n_tokens = _count_words(texts, folder, word_bits)
+    if word_offsets[-1] >= 1 << 32:
+        raise ValueError("the corpus has more different words than pairs of 32-bit numbers can name")
+    bits, taken_off = _bits(n_tokens / TOKENS_PER_FILE), []
+    if not n_tokens:
+        return WordModel(folder, word_bits, word_offsets, bits, [], 0, [discounts(np.zeros(4))], 1.0)
+    files = [Files(folder, 1, word_bits, word_offsets)]
+    for n in range(2, order + 1):
+        if n > 2 and (files[-1].offsets[-1] >= 1 << CONTEXT_BITS or np.diff(files[-1].offsets).max() >= 1 << 64 - CONTEXT_BITS):
+            raise ValueError(f"the corpus has more different runs of {n - 1} words than keys of longer runs can name")
+        offsets, few, after = _count_runs(texts, files, bits, n == order)
+        files.append(Files(folder, n, bits, offsets))
+        if n > 2:
+            taken_off.append(discounts(after))
+    taken_off.append(discounts(few))
+    for shorter, here in zip(files[1:], files[2:]):
+        _sum_up_contexts(spark, shorter, here, here.order == order)
+    of_words = _sum_up_contexts(spark, files[0], files[1], order == 2)
     word_discounts = discounts(of_words[:4])
     taken = word_discounts[1:] @ np.array([of_words[0], of_words[1], of_words[4]])
-    return WordModel(folder, word_bits, word_offsets, pair_bits, pair_offsets, n_tokens, discounts(of_pairs), word_discounts,
-                     taken / pair_offsets[-1] if pair_offsets[-1] else 1.0)
+    return WordModel(folder, word_bits, word_offsets, bits, [f.offsets for f in files[1:]], n_tokens, [word_discounts, *taken_off],
+                     taken / files[1].offsets[-1])
 
 
-def log_probabilities(model: WordModel, texts: pa.Array) -> Iterator[tuple]:
+def log_probabilities(model: WordModel, texts: pa.Array, files: list[Files] | None = None) -> Iterator[tuple]:
     """For each group of texts: tokens, known tokens, and log10 probabilities by counts alone and by the model."""
-    words, pairs = model.word_files(), model.pair_files()
+    files = files or model.files()
+    pairs = max(1, model.run_offsets[0][-1]) if model.run_offsets else 1
     for _, hashes, places, starts in tokens(texts):
         order = np.argsort(hashes)
-        found = np.zeros((6, len(hashes)), np.int64)
-        found[:, order] = words.find(hashes[order], "counts", "once", "twice", "more", "follows") if model.tokens else -np.eye(6, 1, dtype=np.int64)
-        number, count, *kinds, follows = found
-        single = model.even_share / (model.words + 1) + np.maximum(0, follows - model.word_discounts[np.minimum(follows, 3)]) / max(1, model.pair_offsets[-1])
-        backoff = np.where(count > 0, model.pair_discounts[1:] @ np.array(kinds) / np.maximum(count, 1), 1.0)
-        before = _before(places, starts, len(hashes) - 1)
-        both = np.flatnonzero((number[places] >= 0) & (number[before] >= 0))
-        keys = _pair_keys(number[before[both]], number[places[both]])
-        order, together = np.argsort(keys), np.zeros(len(places), np.int64)
-        if len(both):
-            together[both[order]] = pairs.find(keys[order], "pair_counts")[1]
-        p = (np.maximum(0, together - model.pair_discounts[np.minimum(together, 3)]) / np.maximum(count[before], 1)
-             + backoff[before] * single[places])
+        found = np.zeros((3, len(hashes)), np.int64)
+        found[:, order] = files[0].find(hashes[order], "counts1", "follows")
+        number, count, follows = found
+        single = model.even_share / (model.words + 1) + np.maximum(0, follows - model.discounts[0][np.minimum(follows, 3)]) / pairs
+        p = single[places]
+        for shorter, here, taken, (context, numbers) in zip(files, files[1:], model.discounts[1:], _run_numbers(files, number[places], starts, number[-1])):
+            total, *kinds = shorter.contexts(context)
+            together = here.counts(numbers, here is files[-1])
+            p = (np.maximum(0, together - taken[np.minimum(together, 3)]) / np.maximum(total, 1)
+                 + np.where(total > 0, taken[1:] @ np.array(kinds) / np.maximum(total, 1), 1.0) * p)
         base = np.log10((count + 1) / (model.tokens + model.words + 1))
         yield (np.diff(np.append(starts, len(places))), np.add.reduceat((count[places] > 0).astype(np.int64), starts),
                np.add.reduceat(base[places], starts), np.add.reduceat(np.log10(p), starts))
@@ -313,9 +463,10 @@ def scored(docs: DataFrame, model: WordModel) -> DataFrame:
     """
 
     def of_batches(batches):
+        files = model.files()
         for batch in batches:
             if len(batch):
-                n, known, base, score = map(np.concatenate, zip(*log_probabilities(model, batch.column(1))))
+                n, known, base, score = map(np.concatenate, zip(*log_probabilities(model, batch.column(1), files)))
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, known, np.full(len(n), model.tokens), base, score, 10 ** (-score / n)))],
                                                  ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"])
 
