@@ -23,6 +23,8 @@ ORDER = 4
 DOCUMENTS_PER_LANGUAGE = 1000
 #: A text is rejected if its cross-entropy is this many times the highest of its language's own texts.
 TOLERANCE = 1.25
+#: A language with fewer texts kept apart has too few to set a limit of its own.
+LEAST_APART = 5
 #: Turns differences of cross-entropy (nats for each character) into a probability.
 SHARPNESS = 10.0
 UNKNOWN = "und"
@@ -111,13 +113,16 @@ def learn(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, seed: int
     """Models of the languages in ``docs`` (``doc_id``, ``text``, ``lang``); None without a labelled text.
 
     They are learned from at most ``per_language`` documents of each language, so their size is bounded.
-    Spark counts the n-grams.  Every fifth of these documents is kept apart to set the limits of rejection.
+    Spark counts the n-grams.  About every fifth of these documents is kept apart to set the limits of rejection,
+    but none of a language with fewer than five.  A language with too few kept apart gets the middle limit of the
+    others: the model of a few texts gives unseen letters so much probability that it would take in foreign texts.
     """
     labelled = docs.select(F.col("doc_id").cast("long"), "lang").where("lang is not null")
     chosen = sized(stored(drawn(labelled, "lang", per_language, seed).select("doc_id", F.col("lang").alias("language")).dropDuplicates(["doc_id"]),
                           "labelled-documents"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(chosen, "doc_id")
-    part = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5))
+    few = [row["language"] for row in chosen.groupBy("language").count().where("count < 5").collect()]
+    apart = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)) == 0) & ~F.col("language").isin(few)
 
     def count(batches):
         letters = letter_table()
@@ -131,16 +136,19 @@ def learn(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, seed: int
                                                      ["language", "gram", "n"])
 
     short_batches(docs.sparkSession)
-    found = (texts.where(part > 0).select("language", "text").mapInArrow(count, "language string, gram long, n long")
+    found = (texts.where(~apart).select("language", "text").mapInArrow(count, "language string, gram long, n long")
              .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
     if not len(found):
         return None
     languages = sorted(set(found["language"]))
     models = LanguageModels(languages, found["language"].map({x: i for i, x in enumerate(languages)}).to_numpy(),
                             found["gram"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.float64))
-    for row in scored(texts.where(part == 0), models, "language").where("language = lang_pred").groupBy("language").agg(
-            F.max("cross_entropy").alias("highest")).collect():
-        models.limits[languages.index(row["language"])] = row["highest"] * TOLERANCE
+    right = scored(texts.where(apart), models, "language").where("language = lang_pred").groupBy("language").agg(
+        F.max("cross_entropy").alias("highest"), F.count("*").alias("n")).collect()
+    own = {row["language"]: row["highest"] * TOLERANCE for row in right if row["n"] >= LEAST_APART}
+    # Without any text to go by, a text must at least be likelier than letters drawn evenly.
+    shared = np.median(list(own.values())) if own else max((row["highest"] * TOLERANCE for row in right), default=-models.base[0])
+    models.limits = np.array([own.get(language, shared) for language in languages])
     return models
 
 

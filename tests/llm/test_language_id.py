@@ -41,6 +41,19 @@ def test_held_out_accuracy(spark, sf001):
     assert row["right"] > 0.95 and row["accepted"] > 0.98
 
 
+def test_language_with_a_single_document(spark, sf001, docs_of):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    dutch = "De kinderen spelen vandaag buiten in de tuin omdat het eindelijk mooi weer is geworden."
+    foreign = ["Wczoraj wieczorem poszliśmy do kina, żeby obejrzeć nowy film o podróżach.", "Lapset leikkivät pihalla koko päivän ja tulivat illalla väsyneinä kotiin.",
+               "Çocuklar bütün gün bahçede oynadı ve akşam yorgun argın eve döndüler.", "Вчера вечером мы пошли в кино смотреть новый фильм о путешествиях.",
+               "xqzv kjwpf gqhx zzvbn wqkx jfpqz vxkcw qpzjh bvxq kzwjf"]
+    one = spark.createDataFrame([(-1, dutch, "nl")], "doc_id long, text string, lang string")
+    models = language_id.learn(docs.unionByName(one))
+    assert "nl" in models.languages and np.isfinite(models.limits).all()
+    got = {r.doc_id: r.accepted for r in language_id.scored(docs_of(list(enumerate([dutch, *foreign]))), models).collect()}
+    assert got == {0: True} | dict.fromkeys(range(1, 6), False)
+
+
 def test_odd_texts(spark, docs_of):
     docs = docs_of([(i, "the words of a text") for i in range(20)] + [(30, None), (31, ""), (32, "12 %% 3"), (None, "the text"), (33, "of text " * 200_000)])
     got = {r.doc_id: r for r in language_id.scored(docs, language_id.learn(docs)).collect()}
