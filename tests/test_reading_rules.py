@@ -56,3 +56,11 @@ def test_replay_on_a_later_day(spark, scratch):
         assert stores.append_archive(rows, f"{scratch}/archive", dt.datetime(2026, 1, day), 7) == 3
     found = spark.read.parquet(f"{scratch}/archive")
     assert found.count() == 3 and [r[0] for r in found.select("day").distinct().collect()] == [5]
+
+
+def test_price_text_after_deep_objects(spark):
+    deep = '{"a": {"b": {"c": {"currentPrice": {"BSE": 7.70}, "t": "}{"}}}}'
+    body = f'{{"info": {deep}, "list": [{deep}, 1.0], "currentPrice": {{"more": {deep}, "BSE": 10.50, "NSE" : 1.20e1}}, "BSE": 3.0}}'
+    rows = spark.createDataFrame([("f", "S", 1, body, 200, "p")], "fetch_id string, symbol string, attempt int, body string, status_code int, payload_id string")
+    got = quotes.resolve_outcomes(rows.selectExpr("*", "timestamp'2024-01-01' fetched_at", "timestamp'2024-01-01' landed_at")).first()
+    assert (got.bse_price, got.nse_price) == ("10.50", "1.20e1")
