@@ -31,6 +31,8 @@ _PROLOG = r"^\uFEFF?(?:" + _BESIDE_ROOT + "|" + _DOCTYPE + r")*+"
 RSS_ROOT = _PROLOG + r"<rss[\s/>]"
 #: Nothing else may follow the root element.  (``from_xml`` stops reading at its end.)
 RSS_END = r"(?:</rss\s*>|" + _PROLOG + r"<rss[^>]*/>)(?:" + _BESIDE_ROOT + r")*+$"
+#: Tags of elements named like the root, and what can hold their text without being a tag.
+_ROOT_TAGS = r"""<!\[CDATA\[[\s\S]*?\]\]>|<!--[\s\S]*?-->|<\?[\s\S]*?\?>|</rss\s*+>|<rss(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 REASON_BAD_BODY = "bad_body"
 REASON_NO_LINK = "no_link"
@@ -39,9 +41,23 @@ REASON_MISSING_FIELD = "missing_field"
 PAYLOAD_COLUMNS = ["payload_id", "feed_ord", "feed_url", "fetched_at"]
 
 
+def _root_ends_last(body: Column) -> Column:
+    """Whether the first ``rss`` element closes with the last tag of that name."""
+    tags = F.filter(F.regexp_extract_all(body, F.lit(_ROOT_TAGS), F.lit(0)), lambda t: t.rlike("^</?rss") & ~t.endswith("/>"))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"))
+
+    def step(at: Column, tag: Column) -> Column:
+        depth = at["depth"] + F.when(tag.startswith("</"), -1).otherwise(1)
+        return F.struct(depth.alias("depth"), (at["closed"] + (depth <= 0).cast("int")).alias("closed"))
+
+    return F.aggregate(tags, start, step, lambda at: (at["closed"] == 1) & (at["depth"] == 0))
+
+
 def is_rss(body: Column) -> Column:
-    """Whether the body's root element is ``rss`` and nothing but comments and instructions follow it."""
-    return body.rlike(RSS_ROOT) & body.rlike(RSS_END)
+    """Whether the body is one document whose root element is ``rss``, followed by nothing but comments and instructions."""
+    # Nearly all bodies have one closing tag, and need no closer look.
+    one = F.when(F.regexp_count(body, F.lit(r"</rss\s*+>")) > 1, _root_ends_last(body)).otherwise(True)
+    return body.rlike(RSS_ROOT) & body.rlike(RSS_END) & one
 
 
 def parse_feed_bodies(payloads: DataFrame) -> DataFrame:

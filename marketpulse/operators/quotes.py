@@ -29,28 +29,21 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _number_text(body: Column, key: str) -> Column:
-    # Other members are stepped over whole: strings, and objects up to three deep.  Deeper ones are rare and take a scan.
-    text = r'"(?:[^"\\]++|\\.)*+"'
-    inner = r'\{(?:[^{}"]++|' + text + r')*+\}'
-    for _ in range(2):
-        inner = r'\{(?:[^{}"]++|' + text + "|" + inner + r')*+\}'
-    others = r'(?:[^{}"]++|' + text + "|" + inner + ")*?"
-    pattern = r'^\s*\{' + others + r'"currentPrice"\s*:\s*\{' + others + '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.coalesce(F.nullif(F.regexp_extract(body, pattern, 1), F.lit("")), _scanned_number_text(body, key))
+    """The exact text of a price that is a JSON number.
 
-
-def _scanned_number_text(body: Column, key: str) -> Column:
-    """The same text where deeper objects come before it: counts brackets sign by sign, so any depth will do."""
-    signs = F.regexp_extract_all(body, F.lit(r'"(?:[^"\\]++|\\.)*+"(?:\s*:)?|[{}\[\]]|-?[0-9][0-9.eE+\-]*'), F.lit(0))
-    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.lit(None).cast("string").alias("found"))
+    Counts brackets sign by sign, so neither deep nor long replies matter.  Of repeated keys the last counts.
+    """
+    signs = F.regexp_extract_all(body, F.lit(r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}\[\]]|-?[0-9][0-9.eE+\-]*+'), F.lit(0))
+    none = F.lit(None).cast("string")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("inside"), F.lit("").alias("last"), none.alias("found"))
 
     def step(at: Column, sign: Column) -> Column:
         opens, closes = sign.isin("{", "["), sign.isin("}", "]")
         enters = (at["depth"] == 1) & (sign == "{") & at["last"].rlike(r'^"currentPrice"\s*:$')
         is_price = at["inside"] & (at["depth"] == 2) & at["last"].rlike(f'^"{key}"\\s*:$') & sign.rlike("^[-0-9]")
         return F.struct((at["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
-                        (enters | (at["inside"] & ~(closes & (at["depth"] == 2)))).alias("inside"),
-                        sign.alias("last"), F.coalesce(at["found"], F.when(is_price, sign)).alias("found"))
+                        (enters | (at["inside"] & ~(closes & (at["depth"] == 2)))).alias("inside"), sign.alias("last"),
+                        F.when(is_price, sign).when(enters, none).otherwise(at["found"]).alias("found"))
 
     return F.aggregate(signs, start, step, lambda at: at["found"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs rely on.  Times are UTC throughout, AQE re-plans joins and
 #: shuffle partition counts at run time, and skewed join partitions are split.
+#: Of a key that a JSON object repeats, the last value counts.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -32,7 +34,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the runtime-changeable defaults on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.variant.allowDuplicateKeys"):
         spark.conf.set(key, DEFAULT_CONF[key])
     return spark
 

@@ -3,7 +3,7 @@
 The same step serves a one-off poll job and every micro-batch of the feed
 stream.  A batch's items are compared with the seen-set (the initial stored
 ids plus every id stored by an earlier batch) and only new ids, or earlier
-occurrences of stored ids, are written.  Batches are keyed by ``batch_id``, so
+occurrences of stored ids, are written; only new ids are archived and counted.  Batches are keyed by ``batch_id``, so
 a replayed micro-batch sees exactly what it saw the first time and overwrites
 its own output; ids never expire, so no watermark applies.
 """
@@ -31,10 +31,12 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("item_pos", T.IntegerType()),
     T.StructField("feed_ord", T.IntegerType()), T.StructField("reason", T.StringType()),
     T.StructField("link", T.StringType())])
+#: What a run reports.
+RUN_SCHEMA = T.StructType([T.StructField("new_items", T.LongType())])
 
 
 class NewsStore:
-    """Paths of the news store, its seen-set, the archive and the quarantine under one root."""
+    """Paths of the news store, its seen-set, the archive, the quarantine and the run reports under one root."""
 
     def __init__(self, root: str):
         self.root = root
@@ -42,6 +44,7 @@ class NewsStore:
         self.seen = os.path.join(root, "seen_news")
         self.archive = os.path.join(root, "news_archive")
         self.quarantine = os.path.join(root, "feed_quarantine")
+        self.runs = os.path.join(root, "news_runs")
         self.compacted = os.path.join(root, "news_store_compacted")
 
     def rows(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
@@ -108,17 +111,15 @@ def _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id,
              .groupBy("news_id").agg(F.min(F.struct("payload_id", "item_pos")).alias("_prior")))
     fresh = (first.join(prior, "news_id", "left")
              .where(F.col("_prior").isNull() | (F.struct("payload_id", "item_pos") < F.col("_prior")))
-             .drop("_prior"))
-    tagged = feeds.tag_items(fresh, aliases).select(*[f.name for f in STORE_SCHEMA.fields]).persist()
+             .withColumn("_new", F.col("_prior").isNull()))
+    fields = [f.name for f in STORE_SCHEMA.fields]
+    tagged = feeds.tag_items(fresh, aliases).select(*fields, "_new").persist()
     try:
-        n = stores.append_archive(tagged.drop("payload_id", "item_pos"), store.archive, ingestion_ts, batch_id)
-        if n:
-            # Store and seen-set rows are read back from the archive just written.
-            archived = stores.read_log(spark, store.archive, schemas.NEWS)
-            batch_rows = (archived.where(F.col(stores.BATCH) == batch_id).drop(stores.BATCH)
-                          .join(tagged.select("news_id", "payload_id", "item_pos"), "news_id"))
-            stores.write_batch(batch_rows.select(*[f.name for f in STORE_SCHEMA.fields]), store.store, batch_id)
-            stores.write_batch(batch_rows.select("news_id", "retrieved_at"), store.seen, batch_id)
+        n = stores.append_archive(tagged.where("_new").drop("payload_id", "item_pos", "_new"), store.archive, ingestion_ts, batch_id)
+        # An earlier occurrence that lands late replaces the stored row, but its story is archived already.
+        stores.write_batch(tagged.select(*fields), store.store, batch_id)
+        stores.write_batch(tagged.where("_new").select("news_id", "retrieved_at"), store.seen, batch_id)
+        stores.write_batch(spark.createDataFrame([(n,)], RUN_SCHEMA), store.runs, batch_id)
         return n
     finally:
         tagged.unpersist()

@@ -17,6 +17,8 @@ ITEM = "<channel><item><title>t</title><link>l</link><pubDate/><description/></i
     (f"<?xml version='1.0'?>\n<?xml-stylesheet href='a.css'?><rss>{ITEM}</rss>", True),
     (f"<!DOCTYPE rss [<!ENTITY x \"]>\"> <!-- ' -->]><rss version='2.0'>{ITEM}</rss>\n<!-- end -->", True),
     (f"﻿<?xml version='1.0'?><rss>{ITEM}</rss >", True),
+    (f"<rss>{ITEM}</rss><rss>{ITEM}</rss>", False), (f"<rss>{ITEM}</rss> more</rss>", False), (f"<rss>{ITEM}</rss><rss a='/>'>{ITEM}</rss>", False),
+    (f"<rss>{ITEM}<!-- </rss> --><rss a='>'><rss/></rss ><x><![CDATA[</rss>]]></x></rss>", True),
     (f"<rss>{ITEM}</rss> more", False), (f"<rss>{ITEM}</rss><rss/>", False), (f"<html>{ITEM}</html>", False), (None, False),
 ])
 def test_feed_bodies(spark, body, good):
@@ -38,6 +40,18 @@ def test_quote_bodies(spark):
     assert got[1].error == quotes.ERR_MAX_RETRIES
 
 
+@pytest.mark.parametrize("body, price", [
+    ("{" + "".join(f'"k{i}": "a \\" {{", ' for i in range(30_000)) + '"currentPrice": {"BSE": 10.50}}', "10.50"),
+    ('{"t": "' + r"\"" * 30_000 + '", "currentPrice": {"BSE": 1.50}}', "1.50"),
+    ('{"a": 1, "a": 2, "currentPrice": {"BSE": 1.10, "BSE": 2.20}}', "2.20"),
+    ('{"currentPrice": {"BSE": 1.10}, "currentPrice": {"BSE": 3.30}}', "3.30"),
+])
+def test_long_quote_bodies_and_repeated_keys(spark, body, price):
+    rows = spark.createDataFrame([(1, "S", 1, body, 200, 1)], "fetch_id long, symbol string, attempt int, body string, status_code int, payload_id long")
+    got = quotes.resolve_outcomes(rows.selectExpr("*", "timestamp'2024-01-01' fetched_at", "timestamp'2024-01-01' landed_at")).first()
+    assert (got.bse_price, got.nse_price, got.error) == (price, "0.0", None)
+
+
 def test_price_cells(spark):
     body = '{"datasets":[{"metric":"Price","values":[["2026-01-05","12.5d"],["2026-01-06"," 1.5e1 "],["2026-01-07",3]]}]}'
     cells = prices.history_cells(spark.createDataFrame([(1, "s", 200, dt.datetime(2026, 1, 5), body)],

@@ -55,6 +55,10 @@ def test_news_stream_matches_batch(spark, sf0001, scratch, reverse):
     got = news_stream.NewsStore(root).view(spark)
     want = news.news_poll_ingest(spark, sf0001)
     assert _rows(got, NEWS_COLS) == _rows(want, NEWS_COLS)
+    # A story that an earlier poll holds too is archived and counted once, whichever lands first.
+    archived = spark.read.parquet(news_stream.NewsStore(root).archive)
+    assert _rows(archived, ["news_id"]) == _rows(want, ["news_id"])
+    assert spark.read.parquet(news_stream.NewsStore(root).runs).agg(F.sum("new_items")).first()[0] == want.count()
 
 
 def test_news_stream_restart_and_replay(spark, sf0001, scratch):
