@@ -40,6 +40,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as JSON's grammar does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for job state and checkpoints that the cluster names.
 

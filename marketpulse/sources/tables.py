@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketpulse.session import allow_repeated_keys
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` under ``data_dir``."""
@@ -38,6 +40,7 @@ class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).feed_payloads``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        allow_repeated_keys(spark)
         self.spark = spark
         self.data_dir = data_dir
 

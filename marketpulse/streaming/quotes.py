@@ -1,13 +1,13 @@
 """Incremental quote ingestion and hourly bars.
 
 Attempts of one request can land in different micro-batches, and a late
-lower-numbered attempt changes the request's outcome.  Each micro-batch
-therefore appends its attempts to an attempt log and re-resolves the outcome
-of every request it touched from all attempts logged so far; the store keeps
-one version per (request, batch) and its view takes the newest.  Hourly bars
-are recomputed the same way for the windows whose quotes changed.  Batches are
-keyed by ``batch_id``: a replay recomputes from the same inputs and overwrites
-its own output.
+lower-numbered attempt changes the request's outcome.  The stream therefore
+aggregates attempts by request: Spark's keyed state holds what decides each
+one, and a micro-batch reads and updates only the requests it touches, however
+many there are.  The store keeps one outcome version per (request, batch) and
+its view takes the newest.  Hourly bars are recomputed for the windows whose
+quotes changed.  Batches are keyed by ``batch_id``: a replay starts from the
+same state and overwrites its own output.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from marketpulse import schemas
 from marketpulse.operators import quotes
+from marketpulse.session import allow_repeated_keys
 from marketpulse.sinks import stores
 
 OUTCOME_SCHEMA = T.StructType(list(schemas.QUOTE_OUTCOME.fields) + [
@@ -35,10 +36,9 @@ BAR_SCHEMA = T.StructType([
 
 
 class QuoteStore:
-    """Paths of the attempt log, the outcome versions and the bar versions under one root."""
+    """Paths of the outcome versions and the bar versions under one root."""
 
     def __init__(self, root: str):
-        self.attempts = os.path.join(root, "quote_attempts")
         self.outcomes = os.path.join(root, "quote_outcomes")
         self.bars = os.path.join(root, "quote_bars")
         self.compacted = os.path.join(root, "quote_outcomes_compacted")
@@ -91,29 +91,14 @@ class QuoteStore:
         return latest.where("_present").drop("_present", stores.BATCH)
 
 
-def _touched_outcomes(spark: SparkSession, batch: DataFrame, store: QuoteStore, batch_id: int) -> DataFrame:
-    attempts = quotes.distinct_payloads(batch).select(*[f.name for f in schemas.QUOTE_PAYLOADS.fields])
-    stores.write_batch(attempts, store.attempts, batch_id)
-    log = stores.read_log(spark, store.attempts, schemas.QUOTE_PAYLOADS).where(F.col(stores.BATCH) <= batch_id)
-    ids = log.where(F.col(stores.BATCH) == batch_id).select("fetch_id").distinct()
-    # Batches holding an attempt of a touched request, found from two narrow
-    # columns; joining on the partition column lets dynamic partition pruning
-    # read full rows (bodies included) from those batches only.
-    holding = (log.select("fetch_id", stores.BATCH).join(ids, "fetch_id", "left_semi")
-               .select(stores.BATCH).distinct())
-    attempts = log.join(holding, stores.BATCH, "left_semi").join(ids, "fetch_id", "left_semi")
-    return quotes.resolve_outcomes(attempts.drop(stores.BATCH))
-
-
 def _hour(ts):
     return F.date_trunc("hour", ts)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, store: QuoteStore, batch_id: int,
-                 with_bars: bool = False) -> None:
-    """Log a batch's attempts, re-resolve the requests it touched, and store their outcomes."""
+def store_outcomes(spark: SparkSession, outcomes: DataFrame, store: QuoteStore, batch_id: int,
+                   with_bars: bool = False) -> None:
+    """Store the new outcomes of the requests that a batch touched, and the bars that they change."""
     from marketpulse.plans.quotes import intraday_bars_frame
-    outcomes = _touched_outcomes(spark, batch, store, batch_id)
     stores.write_batch(outcomes.select(*[f.name for f in OUTCOME_SCHEMA.fields]), store.outcomes, batch_id)
     if not with_bars:
         return
@@ -140,23 +125,37 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, store: QuoteStore, batch
     stores.write_batch(bars.unionByName(gone), store.bars, batch_id)
 
 
+#: Keeps the state of all requests on the executors' disks, with changes saved to the checkpoint.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def streamed_outcomes(spark: SparkSession, source_glob: str, batch_size: dict) -> DataFrame:
+    """Landed attempts as a stream of outcomes: each micro-batch gives those of the requests it touches."""
+    allow_repeated_keys(spark)
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    source = spark.readStream.schema(schemas.QUOTE_PAYLOADS).options(**batch_size).parquet(source_glob)
+    return quotes.resolve_outcomes(source)
+
+
 def start_quote_stream(spark: SparkSession, source_glob: str, store_root: str, checkpoint: str,
                        with_bars: bool = False, batch_size: dict = stores.BATCH_SIZE,
                        compact_every: int = stores.COMPACT_EVERY):
-    """Start the quote stream over landed attempt files; each micro-batch runs :func:`ingest_batch`.
+    """Start the quote stream over landed attempt files; each micro-batch runs :func:`store_outcomes`.
 
     ``batch_size`` holds the file source's option for the size of a batch; the
     store is compacted after every ``compact_every`` batches.
     """
     store = QuoteStore(store_root)
-    source = (spark.readStream.schema(schemas.QUOTE_PAYLOADS)
-              .options(**batch_size).parquet(source_glob))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ingest_batch(spark, batch, store, epoch_id, with_bars)
+        store_outcomes(spark, batch, store, epoch_id, with_bars)
         stores.compact_when_due(spark, store, epoch_id, compact_every)
 
-    return (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (streamed_outcomes(spark, source_glob, batch_size).writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 

@@ -144,20 +144,29 @@ def test_news_store_compaction(spark, sf0001, scratch):
     assert _rows(store.view(spark), NEWS_COLS) == want
 
 
-def test_quote_store_compaction(spark, sf001, scratch):
-    parts = _split(os.path.join(sf001, "quote_payloads.parquet"), os.path.join(scratch, "all"), "landed_at", 4)
-    store = quote_stream.QuoteStore(os.path.join(scratch, "out"))
-    for i, p in enumerate(parts[:2]):
-        quote_stream.ingest_batch(spark, spark.read.parquet(p), store, i, with_bars=True)
+def test_quote_store_compaction_restart_and_replay(spark, sf0001, scratch):
+    parts = _split(os.path.join(sf0001, "quote_payloads.parquet"), os.path.join(scratch, "all"), "landed_at", 4)
+    land, root, ck = (os.path.join(scratch, name) for name in ("land", "out", "ck"))
+    os.makedirs(land)
+    store = quote_stream.QuoteStore(root)
+
+    def run(landing):
+        for p in landing:
+            os.link(p, os.path.join(land, os.path.basename(p)))
+        quote_stream.start_quote_stream(spark, land, root, ck, with_bars=True, batch_size=ONE_FILE).awaitTermination()
+
+    run(parts[:2])
     before = _rows(store.outcome_view(spark), ["fetch_id", "error", "nse_price"])
     assert store.compact(spark, 1) and not store.compact(spark, 1)
     assert _rows(store.outcome_view(spark), ["fetch_id", "error", "nse_price"]) == before
-    for i, p in enumerate(parts[2:], start=2):
-        quote_stream.ingest_batch(spark, spark.read.parquet(p), store, i, with_bars=True)
-    # A batch after the snapshot is replayed; its output stays the same.
-    quote_stream.ingest_batch(spark, spark.read.parquet(parts[2]), store, 2, with_bars=True)
+    run(parts[2:])
+    # As after a crash before the last batch was marked as done: it is replayed from the state before it.
+    last = max(int(name) for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    run([])
     cols = ["fetch_id", "symbol", "bse_price", "nse_price", "timestamp", "last_updated"]
-    want = quotes.quote_poll_ingest(spark, sf001).where("error IS NULL")
+    want = quotes.quote_poll_ingest(spark, sf0001).where("error IS NULL")
     assert _rows(store.snapshots(spark), cols) == _rows(want, cols)
     bar_cols = ["symbol", "window_start", "window_end", "open", "high", "low", "close", "n_quotes"]
-    assert _rows(store.bar_view(spark), bar_cols) == _rows(quotes.quote_intraday_bars(spark, sf001), bar_cols)
+    assert _rows(store.bar_view(spark), bar_cols) == _rows(quotes.quote_intraday_bars(spark, sf0001), bar_cols)
