@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketpulse.operators import ordered
 from marketpulse.sinks import stores
 from marketpulse.sources.tables import Tables
+from marketpulse.streaming import alerts
 from marketpulse.streaming import news as news_stream_mod
 from marketpulse.streaming import quotes as quote_stream_mod
 
@@ -126,3 +127,11 @@ def sliding_counts(stories: DataFrame, length: str = "1 hour", slide: str = "15
 def news_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stories per listed company in one-hour windows sliding every 15 minutes."""
     return sliding_counts(stream_stories(spark, data_dir, "news_sliding_counts"))
+
+
+def news_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose price moved two percent or more within an hour after a story about them arrived."""
+    t, root = Tables(spark, data_dir), _run_folder(spark, "news_move_alerts")
+    _drain(alerts.start_alert_stream(spark, source_glob(data_dir, "feed_payloads"), source_glob(data_dir, "quote_payloads"),
+                                     t.aliases, t.watchlist, root, os.path.join(root, "_checkpoint")))
+    return alerts.AlertStore(root).view(spark)

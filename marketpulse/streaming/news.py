@@ -66,9 +66,9 @@ class NewsStore:
     def _earliest(self, rows: DataFrame) -> DataFrame:
         return stores.latest_by_key(rows, ["news_id"], [-F.col("payload_id"), -F.col("item_pos")])
 
-    def view(self, spark: SparkSession) -> DataFrame:
-        """Current news rows: per news_id, the earliest occurrence any batch stored."""
-        return self._earliest(self.rows(spark)).select(*feeds.NEWS_COLUMNS)
+    def view(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Current news rows: per news_id, the earliest occurrence any batch (before ``before_batch``) stored."""
+        return self._earliest(self.rows(spark, before_batch)).select(*feeds.NEWS_COLUMNS)
 
     def compact(self, spark: SparkSession, upto_batch: int) -> bool:
         """Write the view over batches <= ``upto_batch`` (one row per story) as a snapshot.

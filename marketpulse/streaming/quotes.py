@@ -61,19 +61,20 @@ class QuoteStore:
         snap = spark.read.schema(full).parquet(stores.snapshot_path(self.compacted, snaps[-1]))
         return snap.unionByName(log.where(F.col(stores.BATCH) > snaps[-1]))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The newest version of every request in ``rows``."""
         return stores.latest_by_key(rows, ["fetch_id"], [F.col(stores.BATCH)])
 
     def outcome_view(self, spark: SparkSession) -> DataFrame:
         """Current outcome of every request: its newest version."""
-        return self._current(self.outcome_rows(spark)).drop(stores.BATCH)
+        return self.current(self.outcome_rows(spark)).drop(stores.BATCH)
 
     def compact(self, spark: SparkSession, upto_batch: int) -> bool:
         """Write each request's newest version over batches <= ``upto_batch`` as a snapshot.
 
         Returns False when that snapshot already exists; the log is kept.
         """
-        rows = self._current(self.outcome_rows(spark, upto_batch))
+        rows = self.current(self.outcome_rows(spark, upto_batch))
         return stores.write_snapshot(spark, rows, self.compacted, upto_batch)
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
