@@ -76,3 +76,19 @@ def is_positive_decimal_text(text: Column) -> Column:
 def decimal_text_value(text: Column) -> Column:
     """The number a usable price text holds, as a double."""
     return F.trim(text).try_cast("double")
+
+
+#: Names of query parameters that only track where a reader came from.
+TRACKING_PARAMETER = r"(?is)^(utm_.*|gclid|fbclid)$"
+
+
+def clean_link(link: Column) -> Column:
+    """``link`` without surrounding white space and tracking parameters; all else stays as it is.
+
+    The query runs from the first ``?`` to the first ``#``; a ``?`` after a ``#`` starts none.
+    """
+    bare = F.regexp_replace(link, r"^\p{IsWhite_Space}++|\p{IsWhite_Space}++$", "")
+    part = lambda i: F.regexp_extract(bare, r"(?s)^([^?#]*+)\?([^#]*+)(.*+)$", i)
+    kept = F.filter(F.split(part(2), "&"), lambda p: (p != "") & ~F.substring_index(p, "=", 1).rlike(TRACKING_PARAMETER))
+    query = F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise("")
+    return F.when(bare.rlike(r"^[^?#]*+\?"), F.concat(part(1), query, part(3))).otherwise(bare)

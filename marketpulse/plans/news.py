@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.arrays import ordered_pairs
-from marketpulse.functions.text import alnum_terms
+from marketpulse.functions.text import alnum_terms, clean_link
 from marketpulse.functions.times import utc_day
 from marketpulse.operators import feeds
 from marketpulse.session import checkpoint_dir
@@ -390,3 +390,11 @@ def cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return (labels.join(size, "label").join(degree, "node", "left")
             .select(F.col("node").alias("ticker"), F.col("label").alias("component"), "component_size",
                     F.coalesce("degree", F.lit(0)).cast("long").alias("degree")))
+
+
+def feed_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that differ only by tracking parameters or surrounding white space, with what they share."""
+    stories = distinct_stories(Tables(spark, data_dir).feed_payloads).select(
+        clean_link(F.col("link")).alias("clean_link"), "link", "news_id", "title", "n_occurrences")
+    shared = stories.groupBy("clean_link").agg(F.count(F.lit(1)).alias("n_links")).where("n_links > 1")
+    return stories.join(shared, "clean_link").select("clean_link", "link", "news_id", "title", "n_links", "n_occurrences")

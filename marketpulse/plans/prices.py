@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +184,66 @@ def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  "stock_name", "daily_return")
     return (a.unionByName(b).where(F.col("rank") <= 5)
             .select("date", "direction", F.col("rank").cast("int").alias("rank"), "stock_name", "daily_return"))
+
+
+#: Stocks and days of one block of the correlation.
+STOCKS_PER_BLOCK = 512
+DAYS_PER_BLOCK = 4096
+#: What the sums over the days that two stocks share are of: days, returns, their squares and product, and value numbers.
+PAIR_SUMS = ["n_days", "sum_a", "sum_b", "square_a", "square_b", "product", "code_a", "code_b", "code2_a", "code2_b"]
+
+
+def _pair_sums(table: pa.Table) -> pa.Table:
+    """Sums over the common days of all pairs of stocks from two blocks, by matrix products."""
+    day = table["day"].to_numpy() % DAYS_PER_BLOCK
+    sides = []
+    for wanted in (table["block"][0].as_py(), table["other"][0].as_py()):
+        mine = table["own"].to_numpy() == wanted
+        names, place = np.unique(table["stock_name"].to_numpy()[mine].astype(str), return_inverse=True)
+        there, values, codes = (np.zeros((len(names), DAYS_PER_BLOCK)) for _ in range(3))
+        for matrix, column in ((there, np.ones(mine.sum())), (values, table["value"].to_numpy()[mine]), (codes, table["code"].to_numpy()[mine])):
+            matrix[place, day[mine]] = column
+        sides.append((names, there, values, codes))
+    (a, there_a, x, code_a), (b, there_b, y, code_b) = sides
+    sums = [there_a @ there_b.T, x @ there_b.T, there_a @ y.T, x ** 2 @ there_b.T, there_a @ (y ** 2).T, x @ y.T,
+            code_a @ there_b.T, there_a @ code_b.T, code_a ** 2 @ there_b.T, there_a @ (code_b ** 2).T]
+    kept = (a[:, None] != b[None, :]) & (sums[0] > 0)
+    if table["block"][0].as_py() == table["other"][0].as_py():
+        kept &= np.arange(len(a))[:, None] < np.arange(len(b))[None, :]
+    i, j = np.nonzero(kept)
+    return pa.table({"a": pa.array(a[i], pa.string()), "b": pa.array(b[j], pa.string()), **{name: total[i, j] for name, total in zip(PAIR_SUMS, sums)}})
+
+
+def return_correlations(returns: DataFrame) -> DataFrame:
+    """Pearson correlation of ``daily_return`` for each pair of stocks, over the days that both have.
+
+    ``returns`` has one row per ``stock_name`` and ``date``.  Stocks are dealt to blocks, and each pair of blocks
+    adds up its stocks' products, a block of days at a time.  Null where a stock's returns are all equal.
+    """
+    stock = Window.partitionBy("stock_name")
+    # Distances from a stock's own mean keep the sums exact enough.  Equal returns have equal numbers, and
+    # with whole numbers n * sum(c^2) = sum(c)^2 holds only if all are equal.
+    rows = returns.where("daily_return is not null").select(
+        "stock_name", F.unix_date("date").alias("day"), (F.col("daily_return") - F.avg("daily_return").over(stock)).alias("value"),
+        F.dense_rank().over(stock.orderBy("daily_return")).alias("code"))
+    blocks = returns.agg(F.greatest(F.lit(1), F.ceil(F.countDistinct("stock_name") / STOCKS_PER_BLOCK)).cast("int")).scalar()
+    dealt = (rows.withColumn("own", F.pmod(F.xxhash64("stock_name"), blocks).cast("int"))
+             .withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumns({"block": F.least("own", "met"), "other": F.greatest("own", "met"), "days": F.floor(F.col("day") / DAYS_PER_BLOCK)}))
+    sums = dealt.groupBy("block", "other", "days").applyInArrow(_pair_sums, "a string, b string, " + ", ".join(f"{c} double" for c in PAIR_SUMS))
+    total = sums.groupBy(F.least("a", "b").alias("stock_a"), F.greatest("a", "b").alias("stock_b")).agg(
+        F.sum("n_days").alias("n_days"), F.sum("product").alias("product"),
+        # Blocks come in one order and names in another.
+        *(F.sum(F.when(F.col("a") < F.col("b"), F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}"))).alias(f"{c}_{x}")
+          for c in ("sum", "square", "code", "code2") for x, y in ("ab", "ba")))
+    n = F.col("n_days")
+    spread = lambda x: F.col(f"square_{x}") - F.col(f"sum_{x}") ** 2 / n
+    varies = lambda x: n * F.col(f"code2_{x}") > F.col(f"code_{x}") ** 2
+    found = (F.col("product") - F.col("sum_a") * F.col("sum_b") / n) / F.sqrt(spread("a") * spread("b"))
+    return total.where(n >= 2).select("stock_a", "stock_b", n.cast("long").alias("n_days"),
+                                      F.when(varies("a") & varies("b"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found))).alias("correlation"))
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of stocks moves together."""
+    return return_correlations(daily_returns_frame(latest_view(spark, data_dir)))

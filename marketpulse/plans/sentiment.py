@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.arrays import ordered_pairs
 from marketpulse.functions.text import prefix_code_points, snippet_with_ellipsis
-from marketpulse.operators import articles, sentiment
+from marketpulse.operators import answers, articles, sentiment
 from marketpulse.schemas import SCORE
 from marketpulse.sources.tables import Tables
 
@@ -302,3 +302,21 @@ def llm_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                .otherwise(F.concat(F.lit("error: "), F.get(F.col("errors"), 0))))
     return r.groupBy(outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("text_length").alias("avg_text_length"))
+
+
+def llm_answer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and confidence in each generative-model answer, beside the classifiers' verdict on the same request."""
+    t = Tables(spark, data_dir)
+    report = llm_report_frame(t).where(F.col("status") == "success").select("request_id", "llama_output")
+    read = report.withColumn("object", answers.answer_objects("llama_output"))
+    in_json, word = F.col("object.sentiment").isNotNull(), answers.named_label(F.col("llama_output"))
+    said = F.regexp_replace(F.lower("object.sentiment"), r"^\p{IsWhite_Space}++|\p{IsWhite_Space}++$", "")
+    label = F.when(in_json, F.when(said.isin(*answers.LABELS), said)).otherwise(word)
+    found = read.select("request_id", F.when(in_json, "json").when(word.isNotNull(), "text").otherwise("none").alias("found_in"),
+                        label.alias("llm_label"), F.col("object.confidence").alias("llm_confidence"))
+    # A request with an answer has a readable article, so its verdict is the vote of its replies.
+    votes = sentiment.voted(results_frame(t)).select("request_id", "final_label")
+    verdict = F.coalesce("final_label", F.lit(sentiment.UNKNOWN_LABEL))
+    return found.join(votes, "request_id", "left").select(
+        "request_id", "found_in", "llm_label", "llm_confidence", verdict.alias("ensemble_label"),
+        F.when(verdict != sentiment.UNKNOWN_LABEL, F.col("llm_label") == verdict).alias("agrees"))

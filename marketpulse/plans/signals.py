@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketpulse.functions.times import utc_day
 from marketpulse.operators import ordered, prices, quotes
 from marketpulse.plans import news, sentiment
+from marketpulse.plans.prices import daily_returns_frame
+from marketpulse.plans.quotes import daily_close_frame
 from marketpulse.session import checkpoint_dir
 from marketpulse.sources.tables import Tables
 
@@ -21,18 +23,21 @@ def latest_verdicts(t: Tables) -> DataFrame:
             .select("url", "_v.request_id", "_v.timestamp", "_v.final_label", "_v.final_score"))
 
 
-def verdict_tickers(t: Tables) -> DataFrame:
-    """(verdict, ticker) for each ticker of the story whose link equals the verdict's url."""
-    stories = news.tagged_stories(t.feed_payloads, t.aliases).select("link", "related_companies")
+def verdict_tickers(t: Tables, stories: DataFrame | None = None) -> DataFrame:
+    """(verdict, ticker) for each ticker of the story whose link equals the verdict's url.
+
+    ``stories`` are the tagged stories, if the caller has them.
+    """
+    if stories is None:
+        stories = news.tagged_stories(t.feed_payloads, t.aliases)
+    stories = stories.select("link", "related_companies")
     v = latest_verdicts(t)
     return (v.join(stories, v["url"] == stories["link"])
             .select("url", "request_id", "timestamp", "final_label", "final_score",
                     F.explode("related_companies").alias("ticker")))
 
 
-def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listed company and day: the sentiment mix and mean score of its articles."""
-    vt = verdict_tickers(Tables(spark, data_dir))
+def daily_sentiment_frame(vt: DataFrame) -> DataFrame:
     lab = F.col("final_label")
     return (vt.withColumn("day", utc_day(F.col("timestamp"))).groupBy("ticker", "day").agg(
         F.count(F.lit(1)).alias("n_articles"),
@@ -43,18 +48,27 @@ def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("final_score").cast("double")).alias("avg_score")))
 
 
+def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed company and day: the sentiment mix and mean score of its articles."""
+    return daily_sentiment_frame(verdict_tickers(Tables(spark, data_dir)))
+
+
 #: Sentiment labels as votes for the net-sentiment measures.
 LABEL_VALUE = {"positive": 1, "negative": -1, "neutral": 0}
 
 
-def sentiment_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day trailing net sentiment of each listed company."""
-    vt = verdict_tickers(Tables(spark, data_dir))
+def daily_votes(vt: DataFrame) -> DataFrame:
+    """Per ticker and day: how many verdicts have a value, ``n_day``, and the values' sum, ``_s``."""
     value = F.when(F.col("final_label") == "positive", 1).when(F.col("final_label") == "negative", -1) \
         .when(F.col("final_label") == "neutral", 0)
-    daily = (vt.withColumn("_v", value).where(F.col("_v").isNotNull())
-             .withColumn("day", utc_day(F.col("timestamp")))
-             .groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_day"), F.sum("_v").alias("_s")))
+    return (vt.withColumn("_v", value).where(F.col("_v").isNotNull())
+            .withColumn("day", utc_day(F.col("timestamp")))
+            .groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n_day"), F.sum("_v").alias("_s")))
+
+
+def sentiment_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing net sentiment of each listed company."""
+    daily = daily_votes(verdict_tickers(Tables(spark, data_dir)))
     w = Window.partitionBy("ticker").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return daily.select("ticker", "day", "n_day", (F.col("_s") / F.col("n_day")).alias("net_day"),
                         F.sum("n_day").over(w).alias("n_7d"),
@@ -155,7 +169,6 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_vs_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last live quote of a day against the stored daily price of that day."""
     from marketpulse.functions.text import decimal_text_value, is_positive_decimal_text
-    from marketpulse.plans.quotes import daily_close_frame
     t = Tables(spark, data_dir)
     close = daily_close_frame(quotes.store_latest(quotes.resolve_outcomes(t.quote_payloads)))
     close = close.where(is_positive_decimal_text(F.col("nse_price"))).select(
@@ -166,3 +179,66 @@ def quote_vs_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("symbol", "date", "nse", "history_price",
                     F.abs(F.col("nse") - F.col("history_price")).alias("abs_diff"),
                     F.when(F.col("history_price") != 0, F.col("nse") / F.col("history_price") - 1).alias("rel_diff"))
+
+
+#: Days before a purchase whose sentiment decides it.
+SIGNAL_DAYS = 7
+
+
+def backtest(returns: DataFrame, votes: DataFrame) -> DataFrame:
+    """Daily and compounded returns of holding stocks with good sentiment against those with bad.
+
+    ``returns`` has ``ticker``, ``date``, ``prev_date`` and ``daily_return``, ``votes`` is as :func:`daily_votes` gives it.  A stock is
+    bought on ``prev_date`` by the votes of the days before it.
+    """
+    # Each day's votes count for the purchases of the days after it.
+    bought = F.explode(F.transform(F.sequence(F.lit(1), F.lit(SIGNAL_DAYS)), lambda i: F.date_add("day", i))).alias("prev_date")
+    signals = votes.select("ticker", "_s", bought).groupBy("ticker", "prev_date").agg(F.sum("_s").alias("signal"))
+    held, r = returns.join(signals, ["ticker", "prev_date"], "left"), F.col("daily_return")
+    long, short = F.when(F.col("signal") > 0, r), F.when(F.col("signal") < 0, r)
+    zero = F.lit(0.0)
+    daily = held.groupBy("date").agg(
+        F.count(long).alias("n_long"), F.count(short).alias("n_short"), F.avg(long).alias("long_return"), F.avg(short).alias("short_return"),
+        F.avg(r).alias("market_return")).withColumn("strategy_return", F.coalesce("long_return", zero) - F.coalesce("short_return", zero))
+    # One row per trading day, so the calendar bounds what one task compounds.
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("date", "n_long", "n_short", "long_return", "short_return", "strategy_return", "market_return",
+                        (F.product(F.col("strategy_return") + 1).over(so_far) - 1).alias("cum_strategy"),
+                        (F.product(F.col("market_return") + 1).over(so_far) - 1).alias("cum_market"))
+
+
+def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading the watch list on its news sentiment would have returned, day by day."""
+    t = Tables(spark, data_dir)
+    listed = t.watchlist.select(F.col("symbol").alias("stock_name"), F.col("news_ticker").alias("ticker"))
+    latest = prices.latest_per_day(prices.price_rows(prices.history_cells(t.history_payloads)))
+    returns = daily_returns_frame(latest).where("daily_return is not null").join(listed, "stock_name")
+    return backtest(returns, daily_votes(verdict_tickers(t)))
+
+
+def company_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices, quotes, news and sentiment of each listed company and day, in one row.
+
+    Each source gives rows with its own columns, and one aggregation merges them, so a day that only one source knows is there too.
+    """
+    t = Tables(spark, data_dir)
+    companies = t.watchlist.select("symbol", F.col("news_ticker").alias("ticker"))
+    latest = prices.latest_per_day(prices.price_rows(prices.history_cells(t.history_payloads)))
+    before = F.lag("price").over(Window.partitionBy("stock_name").orderBy("date"))
+    priced = latest.select(F.col("stock_name").alias("symbol"), "date", "price", F.when(before != 0, F.col("price") / before - 1).alias("daily_return"))
+    quoted = daily_close_frame(quotes.store_latest(quotes.resolve_outcomes(t.quote_payloads))).select(
+        "symbol", F.col("day").alias("date"), "nse_price", "n_quotes")
+    # Both news sources read the tagged stories: they are computed once, to the checkpoint folder.
+    checkpoint_dir(spark)
+    stories = news.tagged_stories(t.feed_payloads, t.aliases).select("link", "first_seen", "related_companies").checkpoint()
+    told = (stories.select(F.explode("related_companies").alias("ticker"), utc_day(F.col("first_seen")).alias("date"))
+            .groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("n_items")))
+    scored = daily_sentiment_frame(verdict_tickers(t, stories)).select(
+        "ticker", F.col("day").alias("date"), "n_articles", "n_positive", "n_negative", "avg_score")
+    rows = priced.unionByName(quoted, allowMissingColumns=True).join(companies.select("symbol"), "symbol")
+    for source in (told, scored):
+        rows = rows.unionByName(source.join(companies, "ticker").drop("ticker"), allowMissingColumns=True)
+    counts, values = ["n_quotes", "n_items", "n_articles", "n_positive", "n_negative"], ["price", "daily_return", "nse_price", "avg_score"]
+    return rows.groupBy("symbol", "date").agg(*(F.max(c).alias(c) for c in values),
+                                              *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counts)).select(
+        "symbol", "date", "price", "daily_return", "nse_price", *counts, "avg_score")

@@ -16,20 +16,22 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import json
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketpulse.sources.tables import Tables
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("source", T.StringType()),
     T.StructField("key", T.StringType()), T.StructField("url", T.StringType()),
-    T.StructField("params", T.StringType()), T.StructField("headers", T.StringType()),
-    T.StructField("timeout_s", T.DoubleType())])
+    T.StructField("params", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("timeout_s", T.IntegerType()), T.StructField("max_attempts", T.IntegerType())])
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("source", T.StringType()),
@@ -43,13 +45,12 @@ ERR_MAX_RETRIES = "Max retries exceeded"
 
 @dataclasses.dataclass(frozen=True)
 class RetryPolicy:
-    """Up to ``max_attempts`` tries; after a failed try ``n`` (1-based) wait ``base_delay_s * 2**(n-1)``.
+    """After a failed try ``n`` (1-based) wait ``base_delay_s * 2**(n-1)``; each request says how often it is tried.
 
     A try fails on a network error or a status other than ``ok_status``.
     There is no wait after the last try.
     """
 
-    max_attempts: int = 3
     base_delay_s: float = 2.0
     ok_status: int = 200
 
@@ -57,13 +58,11 @@ class RetryPolicy:
         return self.base_delay_s * (2 ** (attempt - 1))
 
 
-#: Sources and their request defaults, as the jobs send them.
+#: What price histories are asked for, beside the stock.
 HISTORY_PARAMS = {"period": "6m", "filter": "price"}
-QUOTE_TIMEOUT_S = 5.0
-FEED_TIMEOUT_S = 10.0
-ARTICLE_TIMEOUT_S = 10.0
-HISTORY_TIMEOUT_S = 30.0
 BROWSER_HEADERS = {"User-Agent": "Mozilla/5.0"}
+#: Seconds to wait for an answer, and tries, of each source.
+LIMITS = {"history": (30, 1), "quote": (5, 3), "feed": (10, 1), "article": (10, 1)}
 
 
 def _fetch_partition(transport_factory: Callable, policy: RetryPolicy, sleep: Callable[[float], None],
@@ -73,20 +72,17 @@ def _fetch_partition(transport_factory: Callable, policy: RetryPolicy, sleep: Ca
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                params = json.loads(r.params) if r.params else {}
-                headers = json.loads(r.headers) if r.headers else {}
-                timeout = float(r.timeout_s) if r.timeout_s == r.timeout_s and r.timeout_s else None
-                for attempt in range(1, policy.max_attempts + 1):
+                for attempt in range(1, r.max_attempts + 1):
                     at = clock()
                     try:
-                        status, body = send(r.url, params, headers, timeout)
+                        status, body = send(r.url, dict(r.params), dict(r.headers), r.timeout_s)
                         err = None
                     except Exception as exc:  # a network failure is data, not a task failure
                         status, body, err = None, None, str(exc)
                     out.append((r.request_id, r.source, r.key, r.url, attempt, status, body, err, at))
                     if status == policy.ok_status:
                         break
-                    if attempt < policy.max_attempts:
+                    if attempt < r.max_attempts:
                         sleep(policy.delay(attempt))
             yield pd.DataFrame(out, columns=[f.name for f in LANDED_SCHEMA.fields]).astype(
                 {"status_code": "Int32", "attempt": "int32"})
@@ -103,45 +99,41 @@ def fetch_requests(requests: DataFrame, transport_factory: Callable, policy: Ret
     return req.repartition(n).mapInPandas(_fetch_partition(transport_factory, policy, sleep, clock), LANDED_SCHEMA)
 
 
-def history_requests(watchlist: DataFrame, base_url: str) -> DataFrame:
-    """One price-history request per listed symbol (six months of prices)."""
-    return watchlist.select(
-        F.lit("history").alias("source"), F.col("symbol").alias("key"),
-        F.lit(base_url).alias("url"),
-        F.to_json(F.create_map(F.lit("stock_name"), F.col("symbol"),
-                               *[x for k, v in HISTORY_PARAMS.items() for x in (F.lit(k), F.lit(v))])).alias("params"),
-        F.lit(None).cast("string").alias("headers"), F.lit(HISTORY_TIMEOUT_S).alias("timeout_s"))
-
-
-def quote_requests(watchlist: DataFrame, base_url: str) -> DataFrame:
-    """One current-price request per listed symbol."""
-    return watchlist.select(
-        F.lit("quote").alias("source"), F.col("symbol").alias("key"), F.lit(base_url).alias("url"),
-        F.to_json(F.create_map(F.lit("name"), F.col("symbol"))).alias("params"),
-        F.lit(None).cast("string").alias("headers"), F.lit(QUOTE_TIMEOUT_S).alias("timeout_s"))
-
-
-def article_requests(requests: DataFrame) -> DataFrame:
-    """One page download per distinct requested article url."""
-    urls = requests.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
-    return urls.select(
-        F.lit("article").alias("source"), F.col("url").alias("key"), "url",
-        F.lit(None).cast("string").alias("params"), F.lit(json.dumps(BROWSER_HEADERS)).alias("headers"),
-        F.lit(ARTICLE_TIMEOUT_S).alias("timeout_s"))
-
-
-def feed_requests(feed_urls: DataFrame) -> DataFrame:
-    """One poll per feed url (a table with ``feed_ord`` and ``feed_url``)."""
-    return feed_urls.select(
-        F.lit("feed").alias("source"), F.col("feed_ord").cast("string").alias("key"),
-        F.col("feed_url").alias("url"), F.lit(None).cast("string").alias("params"),
-        F.lit(json.dumps(BROWSER_HEADERS)).alias("headers"), F.lit(FEED_TIMEOUT_S).alias("timeout_s"))
-
-
-def request_table(*parts: DataFrame) -> DataFrame:
-    """Union of request sets with a stable ``request_id`` (hash of source, key and url)."""
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    rid = F.xxhash64("source", "key", "url")
-    return out.select(rid.alias("request_id"), *[c for c in out.columns])
+def _text_map(pairs: dict[str, str | Column]) -> Column:
+    flat = [F.lit(x) if isinstance(x, str) else x for pair in pairs.items() for x in pair]
+    return F.create_map(*flat).cast("map<string,string>")
+
+
+def _requests(targets: DataFrame, source: str, target: str, params: dict, headers: dict) -> DataFrame:
+    timeout_s, max_attempts = LIMITS[source]
+    return targets.select(F.lit(source).alias("source"), F.col(target).alias("target"), _text_map(params).alias("params"),
+                          _text_map(headers).alias("headers"), F.lit(timeout_s).alias("timeout_s"), F.lit(max_attempts).alias("max_attempts"))
+
+
+def request_list(watchlist: DataFrame, feeds: DataFrame, articles: DataFrame) -> DataFrame:
+    """One polling round's requests: a price history and a quote for each listed symbol, each feed, and each requested article.
+
+    Access keys are no part of a request; the transport adds them on sending.
+    """
+    symbols, symbol = watchlist.select("symbol").distinct(), F.col("symbol")
+    urls = articles.where(F.col("url") != "").select("url").distinct()
+    return (_requests(symbols, "history", "symbol", {"stock_name": symbol, **HISTORY_PARAMS}, {})
+            .unionByName(_requests(symbols, "quote", "symbol", {"name": symbol}, {}))
+            .unionByName(_requests(feeds.select("feed_url").distinct(), "feed", "feed_url", {}, BROWSER_HEADERS))
+            .unionByName(_requests(urls, "article", "url", {}, BROWSER_HEADERS)))
+
+
+def addressed(requests: DataFrame, services: dict[str, str]) -> DataFrame:
+    """Requests ready to send: ``services`` has the address of each source whose target is no address itself.
+
+    ``request_id`` is a hash of source, target and address, so it stays the same from run to run.
+    """
+    url = F.coalesce(_text_map(services)[F.col("source")], F.col("target"))
+    named = requests.withColumn("url", url).withColumnRenamed("target", "key")
+    return named.withColumn("request_id", F.xxhash64("source", "key", "url")).select(*[f.name for f in REQUEST_SCHEMA.fields])
+
+
+def fetch_request_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of one polling round over all sources."""
+    t = Tables(spark, data_dir)
+    return request_list(t.watchlist, t.feed_payloads, t.article_requests)

@@ -249,14 +249,15 @@ def test_fetch_retry_policy(spark):
             raise ConnectionError("refused")
         return send
 
-    reqs = spark.createDataFrame([(1, "quote", "A", "https://a.invalid", None, None, 5.0),
-                                  (2, "quote", "B", "https://b.invalid", None, None, 5.0)],
+    reqs = spark.createDataFrame([(1, "quote", "A", "https://a.invalid", {}, {}, 5, 3),
+                                  (2, "quote", "B", "https://b.invalid", {}, {}, 5, 3), (3, "feed", "C", "https://c.invalid", {}, {}, 10, 1)],
                                  fetch.REQUEST_SCHEMA)
     rows = fetch.fetch_requests(reqs, factory, sleep=lambda s: None, partitions=1).collect()
     a = sorted((r.attempt, r.status_code) for r in rows if r.request_id == 1)
     b = sorted((r.attempt, r.error) for r in rows if r.request_id == 2)
     assert a == [(1, 500), (2, 429), (3, 200)]
     assert b == [(1, "refused"), (2, "refused"), (3, "refused")]
+    assert [r.attempt for r in rows if r.request_id == 3] == [1]
     assert [fetch.RetryPolicy().delay(n) for n in (1, 2, 3)] == [2.0, 4.0, 8.0]
 
 
