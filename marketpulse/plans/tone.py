@@ -17,7 +17,7 @@ from marketpulse.sources.tables import Tables
 #: Words are hashed to so many features.
 FEATURES = 1 << 17
 #: How strongly weights are held near zero, and the most rounds of fitting.
-PENALTY = 0.01
+PENALTY = 0.5
 ROUNDS = 50
 
 
@@ -37,9 +37,11 @@ def tone_labels(stories: DataFrame) -> DataFrame:
         return stories.withColumns({"label": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     if len(seen) == 1:
         return stories.withColumns({"label": F.lit(seen[0]), "confidence": F.lit(1.0)})
-    text = F.concat_ws(" ", "title", "description")
+    # A word says more in a headline than below it, so there it is a feature of its own too.
+    headline, text = alnum_terms(F.coalesce("title", F.lit(""))), alnum_terms(F.concat_ws(" ", "title", "description"))
+    words = F.concat(text, F.transform(headline, lambda w: F.concat(F.lit("headline "), w)))
     hashed = HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True)
-    featured = hashed.transform(stories.withColumn("_words", alnum_terms(text)))
+    featured = hashed.transform(stories.withColumn("_words", words))
     place = F.array_position(F.lit(seen), F.col("verdict_label")) - 1
     model = LogisticRegression(featuresCol="_features", labelCol="_place", probabilityCol="_shares", regParam=PENALTY, maxIter=ROUNDS, family="multinomial").fit(
         featured.where("split = 'train'").select("_features", place.cast("double").alias("_place")))
