@@ -39,6 +39,10 @@ DOCUMENTS_PER_FILE = 20_000
 #: An odd factor spreads pairs of word numbers over all hashes; its inverse brings them back.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+#: Counts of the longest runs from here on are stored apart.
+OFTEN = 255
+#: Files that one kind of run keeps mapped at a time; each takes a file descriptor.
+MAPPED_FILES = 200
 #: In the key of a longer run, bits for the number of its context; those above are for its place in the file.
 CONTEXT_BITS = 40
 
@@ -138,9 +142,13 @@ class Files:
         self.folder, self.order, self.bits, self.offsets, self.mapped = folder, order, bits, offsets, {}
 
     def load(self, name: str, i: int) -> np.ndarray:
-        if (name, i) not in self.mapped:
-            self.mapped[name, i] = np.load(f"{self.folder}/{name}-{i}.npy", mmap_mode="r")
-        return self.mapped[name, i]
+        array = self.mapped.pop((name, i), None)
+        if array is None:
+            if len(self.mapped) >= MAPPED_FILES:
+                del self.mapped[next(iter(self.mapped))]  # the least recently used one
+            array = np.load(f"{self.folder}/{name}-{i}.npy", mmap_mode="r")
+        self.mapped[name, i] = array
+        return array
 
     def find(self, wanted: np.ndarray, *columns: str) -> list[np.ndarray]:
         """Numbers of the sorted hashes ``wanted`` of words or pairs (-1 if missing), and their values in ``columns`` (0 if missing)."""
@@ -173,7 +181,12 @@ class Files:
         out = np.zeros(len(numbers), np.int64)
         for i, which, at in self.by_file(numbers):
             if longest:
-                out[which] = self.load(f"counts{self.order}", i)[at]
+                found = self.load(f"counts{self.order}", i)[at].astype(np.int64)
+                high = np.flatnonzero(found == OFTEN)
+                if len(high):
+                    places, counts = self.load(f"often{self.order}", i)
+                    found[high] = counts[np.searchsorted(places, at[high].astype(np.uint64))]
+                out[which] = found
             else:
                 starts = self.load(f"starts{self.order + 1}", i)
                 out[which] = starts[at + 1].astype(np.int64) - starts[at]
@@ -240,8 +253,12 @@ def _bits(n: float) -> int:
     return max(1, int(np.ceil(np.log2(max(1.0, n)))))
 
 
+def _pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)
+
+
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)) * np.uint64(FACTOR)
+    return _pairs(before, word) * np.uint64(FACTOR)
 
 
 def _before(numbers: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
@@ -315,8 +332,9 @@ def _count_runs(texts: DataFrame, files: list[Files], bits: int, longest: bool)
                 numbers[by_hash] = files[0].find(hashes[by_hash])[0]
                 word, end = numbers[places], numbers[-1]
                 if order == 2:
-                    keys, counts = merged(_pair_keys(_before(word, starts, end), word), np.ones(len(word), np.uint64))
-                    yield _hash_parts(keys, bits), keys, counts
+                    # Frequent words give near numbers, which take fewer bytes to shuffle than their hashes.
+                    pairs, counts = merged(_pairs(_before(word, starts, end), word), np.ones(len(word), np.uint64))
+                    yield _hash_parts(pairs * np.uint64(FACTOR), bits), pairs, counts
                 else:
                     *_, (_, suffix) = _run_numbers(files, word, starts, end)
                     part = np.searchsorted(shorter.offsets, suffix, side="right") - 1
@@ -327,6 +345,9 @@ def _count_runs(texts: DataFrame, files: list[Files], bits: int, longest: bool)
         part, (keys, counts) = table["part"][0].as_py(), gathered(table)
         after = []
         if order == 2:
+            keys = keys * np.uint64(FACTOR)
+            by_hash = np.argsort(keys)
+            keys, counts = keys[by_hash], counts[by_hash]
             save(folder, f"keys2-{part}", keys)
         else:
             save(folder, f"contexts{order}-{part}", smallest(keys & np.uint64((1 << CONTEXT_BITS) - 1)))
@@ -334,7 +355,10 @@ def _count_runs(texts: DataFrame, files: list[Files], bits: int, longest: bool)
             after = np.bincount((keys >> np.uint64(CONTEXT_BITS)).astype(np.int64), minlength=size)
             save(folder, f"starts{order}-{part}", smallest(np.append(0, np.cumsum(after))))
         if longest:
-            save(folder, f"counts{order}-{part}", smallest(counts))
+            # Few runs occur often: their counts lie apart, so that all others take a byte.
+            often = np.flatnonzero(counts >= OFTEN)
+            save(folder, f"counts{order}-{part}", np.minimum(counts, OFTEN).astype(np.uint8))
+            save(folder, f"often{order}-{part}", np.stack([often.astype(np.uint64), counts[often]]))
         return pa.table({"part": [part], "n": [len(keys)], "few": [_few(counts)], "after": [_few(np.array(after))]})
 
     found = (texts.mapInArrow(lambda batches: runs(of_texts(batches), 1 << bits), "part long, n long, run binary").groupBy("part")
