@@ -9,12 +9,14 @@ rejected.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import short_batches, sized, stored
+from marketpulse.llm.storage import shipped, short_batches, sized, stored
 from marketpulse.llm.text_arrays import code_points, drawn
 from marketpulse.sources.tables import read_table
 
@@ -40,7 +42,7 @@ def character_grams(texts: list[str | None], letters: np.ndarray):
     A letter takes 16 bits.  All between two words is one blank, 0, and so is all before a text.
     """
     for owners, starts, codes in code_points(texts):
-        signs = np.where(letters[codes], codes & 0xFFFF, 0).astype(np.uint64)
+        signs = np.where(letters[codes], np.maximum(codes & 0xFFFF, 1), 0).astype(np.uint64)
         keep = np.ones(len(signs), bool)
         keep[1:] = (signs[1:] != 0) | (signs[:-1] != 0)
         keep[starts] = True
@@ -159,11 +161,12 @@ def scored(docs: DataFrame, models: LanguageModels | None, *more: str) -> DataFr
     probability), ``cross_entropy`` and ``accepted``.  A null text, or one without a letter, gives ``und`` with
     score 0, no cross-entropy, and is not accepted; so does every text if ``models`` is None.
     """
-    model = docs.sparkSession.sparkContext.broadcast(models)
+    sent = shipped(docs.sparkSession, models)
 
     def of_batches(batches):
+        models = pickle.loads(sent.value)
         for batch in batches:
-            texts, models = batch.column(1).to_pylist(), model.value
+            texts = batch.column(1).to_pylist()
             if models is None or not texts:
                 best, score, lowest, good = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan), np.zeros(len(texts), bool)
             else:

@@ -92,7 +92,8 @@ def mixed(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id are taken as often as the first of them; rows without an id count as one id.
     """
-    copies = stored(mixture(docs).groupBy("doc_id").agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0")
-                    .withColumnRenamed("doc_id", "mixed_id"), "mix")
-    return (docs.join(sized(copies), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(docs.columns))
+    copies = stored(mixture(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0"), "mix")
+    # The documents' own columns stay together, so none can clash with another.
+    whole = docs.select(F.col("doc_id").cast("long").alias("mixed_id"), F.struct("*").alias("document"))
+    return (whole.join(sized(copies), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("document.*"))

@@ -25,6 +25,8 @@ HASH_SEED = 42
 MAX_BITS = 3
 #: Fingerprints that a shard should hold, besides those that visit it.
 SHARD_SIZE = 4000
+#: A shard of so many times that size is split again.
+LARGE_SHARD = 4
 #: Fingerprints from which the trees' vantage points and radii are chosen.
 TREE_SAMPLE = 100_000
 #: Hashes whose bits are counted at once.
@@ -101,9 +103,12 @@ class VantageTree:
         self.nodes[at] = (vantage, radius, self._grow(points[inside], leaf_size), self._grow(points[~inside], leaf_size))
         return at
 
-    def shards(self, points: np.ndarray):
-        """Yields shard, indexes of ``points`` that belong to it, and whether it is their home."""
-        todo = [(self.root, np.arange(len(points)), np.ones(len(points), bool))]
+    def shards(self, points: np.ndarray, home: np.ndarray | None = None):
+        """Yields shard, indexes of ``points`` that belong to it, and whether it is their home.
+
+        Points that are not at ``home`` here only visit, and so find no home further down.
+        """
+        todo = [(self.root, np.arange(len(points)), np.ones(len(points), bool) if home is None else home)]
         while todo:
             node, index, home = todo.pop()
             if not len(index):
@@ -173,14 +178,16 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, shard_size: int =
 
     ``distinct`` is a written table without repeats.  Two fingerprints that differ in k
     bits differ in at most k / 2 bits of one half, so one tree is grown for each half:
-    the smaller reach keeps visits to other shards few.
+    the smaller reach keeps visits to other shards few.  The trees' sample is bounded, so with many
+    fingerprints shards grow; a task splits a large shard again by a tree of its own.
     """
     n = distinct.count()
     part = min(1.0, TREE_SAMPLE / max(1, n))
     drawn = distinct.where(F.pmod(F.xxhash64("fp"), F.lit(1 << 20)) < int(part * (1 << 20))).toPandas()["fp"]
     sample = np.sort(drawn.to_numpy(np.int64).view(np.uint64))
     leaf_size = max(16, int(shard_size * part))
-    trees = [VantageTree(sample, half, max_bits // 2, leaf_size) for half in (0xFFFFFFFF, 0xFFFFFFFF << 32)]
+    halves = (0xFFFFFFFF, 0xFFFFFFFF << 32)
+    trees = [VantageTree(sample, half, max_bits // 2, leaf_size) for half in halves]
     first = [0, trees[0].leaves]
 
     def deal(batches):
@@ -193,7 +200,14 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, shard_size: int =
                          pa.array(home)], ["shard", "fp", "home"])
 
     def link(table: pa.Table) -> pa.Table:
-        a, b = linked(table["fp"].to_numpy().view(np.uint64), table["home"].to_numpy(), max_bits)
+        points, home = table["fp"].to_numpy().view(np.uint64), table["home"].to_numpy()
+        parts = [(points, home)]
+        if len(points) > LARGE_SHARD * shard_size:
+            step = -(-len(points) // TREE_SAMPLE)
+            half = halves[table["shard"][0].as_py() >= first[1]]
+            tree = VantageTree(np.sort(points)[::step], half, max_bits // 2, max(16, shard_size // step))
+            parts = [(points[index], at_home) for _, index, at_home in tree.shards(points, home)]
+        a, b = map(np.concatenate, zip(*(linked(*part, max_bits) for part in parts)))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     dealt = distinct.select("fp").mapInArrow(deal, "shard int, fp long, home boolean")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,11 @@ def short_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
 
 
+def shipped(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast of ``value`` that workers read with ``pickle.loads``, also where they cannot import this package."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run in the shared folder (only named; writers create it)."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

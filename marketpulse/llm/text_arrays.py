@@ -45,6 +45,16 @@ def code_points(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def drawn(rows: DataFrame, label: str, most: int, seed: int) -> DataFrame:
-    """At most ``most`` rows (``doc_id``, ``label``) of each label, the same in each run."""
-    by_chance = Window.partitionBy(label).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    return rows.withColumn("drawn", F.row_number().over(by_chance)).where(F.col("drawn") <= most).drop("drawn")
+    """At most ``most`` rows (``doc_id``, ``label``) of each label, the same in each run.
+
+    Rows are drawn in the order of a hash.  Counts by slices of the hashes tell which slices can hold the first rows, so
+    only these few are ranked, however many rows a label has.
+    """
+    chance = F.xxhash64("doc_id", F.lit(seed))
+    sliced = rows.withColumn("slice", F.shiftright(chance, 48))
+    before = F.sum("n").over(Window.partitionBy(label).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    first = (sliced.groupBy(label, "slice").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
+             .where(F.col("before") < most).select(label, "slice"))
+    by_chance = Window.partitionBy(label).orderBy(chance, "doc_id")
+    return (sliced.join(first, [label, "slice"]).withColumn("drawn", F.row_number().over(by_chance)).where(F.col("drawn") <= most)
+            .select(rows.columns))

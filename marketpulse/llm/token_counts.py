@@ -8,13 +8,14 @@ greedy longest-match pieces without building them.
 from __future__ import annotations
 
 import os
+import pickle
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import short_batches
+from marketpulse.llm.storage import shipped, short_batches
 from marketpulse.sources.tables import read_table
 
 #: Marks the start of a word in the vocabulary's pieces.
@@ -93,10 +94,10 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     spark = docs.sparkSession
     # A vocabulary file has a fixed size, whatever the corpus.
-    automaton = spark.sparkContext.broadcast(LongestMatch(read_pieces(vocabulary)))
+    automaton = shipped(spark, LongestMatch(read_pieces(vocabulary)))
 
     def of_batches(batches):
-        count, known = automaton.value.count, {}
+        count, known = pickle.loads(automaton.value).count, {}
         for batch in batches:
             chars, words, tokens = [], [], []
             for text in batch.column(1).to_pylist():

@@ -9,6 +9,7 @@ subsequence: a text is scored in one pass over its letters.
 
 from __future__ import annotations
 
+import pickle
 import unicodedata
 from itertools import combinations
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.language_id import is_held_out
-from marketpulse.llm.storage import short_batches, sized, stored
+from marketpulse.llm.storage import shipped, short_batches, sized, stored
 from marketpulse.llm.text_arrays import code_points, drawn
 from marketpulse.sources.tables import read_table
 
@@ -216,11 +217,12 @@ def scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     Null, empty and wordless texts score as a text with one empty word.  Without a model every score is 0.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = shipped(docs.sparkSession, model)
 
     def of_batches(batches):
+        model = pickle.loads(sent.value)
         for batch in batches:
-            found = np.zeros(len(batch)) if sent.value is None else sent.value.scores(batch.column(1).to_pylist())
+            found = np.zeros(len(batch)) if model is None else model.scores(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found), pa.array((found >= TOXIC_SCORE).astype(np.int32))],
                                              ["doc_id", "score", "predicted"])
 

@@ -61,3 +61,10 @@ def test_odd_texts(spark, docs_of):
     assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == 25
     assert language_id.learn(docs.limit(0)) is None and language_id.scored(docs_of([]), None).collect() == []
     assert {r.doc_id for r in language_id.drop_unknown_languages(docs).collect()} >= {*range(20), None, 33}
+
+
+def test_letters_beyond_the_basic_plane():
+    letters = letter_table()
+    keys, counts = np.unique(np.concatenate([g for _, _, g in character_grams(["some words"], letters)]), return_counts=True)
+    models = LanguageModels(["x"], np.zeros(len(keys), int), keys, counts.astype(float))
+    assert list(np.isnan(models.cross_entropies(["\U00020000", "\U00010000", "\U0001f600"])[:, 0])) == [False, False, True]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketpulse.llm.mixing import mixed, mixture
 
@@ -48,6 +49,13 @@ def test_mix(spark):
     assert sorted(map(str, got)) == sorted(map(str, mixture(docs.repartition(7)).collect()))
 
 
+def test_columns_of_any_name_stay(docs_of):
+    names = ["copy", "copies", "mixed_id", "document", "mix_copy", "size"]
+    docs = docs_of([(i, "a b c") for i in range(100)]).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    got = mixed(docs).collect()
+    assert 149 <= len(got) <= 151 and all(r[name] == f"{name}{r.doc_id}" for r in got for name in names)
+
+
 def test_copies_and_empty_table(docs_of):
     docs = docs_of([(i, "a b c") for i in range(100)])
     assert 149 <= mixed(docs).count() <= 151 and mixed(docs).columns == docs.columns

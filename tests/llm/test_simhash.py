@@ -59,8 +59,9 @@ def test_components_equal_brute_force(docs_of):
     assert {i: r.component_id for i, r in got.items()} == plain_components(prints)
 
 
-@pytest.mark.parametrize("clouds", [0, 3])
-def test_trees_lose_no_link(spark, clouds):
+@pytest.mark.parametrize("clouds, sample", [(0, 100_000), (3, 100_000), (3, 100)])
+def test_trees_lose_no_link(spark, monkeypatch, clouds, sample):
+    monkeypatch.setattr(simhash, "TREE_SAMPLE", sample)  # a small sample gives large shards, which are split again
     rng = np.random.default_rng(3)
     points = rng.integers(0, 2**64, 3000, np.uint64)
     flips = lambda a, k: a ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (k, len(a))).astype(np.uint64), axis=0)
