@@ -1,7 +1,14 @@
 """The corpus pipeline: from raw documents to a training mix.
 
 Each stage reads what the stage before it kept, and its result is written before the
-next stage starts, so a stage that fails can be run again by itself.
+next stage starts, so a stage that fails can be run again by itself.  A stage keeps or drops
+whole rows with all their columns, whatever their names; only the mix repeats rows.
+
+Null, empty and wordless texts are in no language, so they go in the first stage, unless no
+document names its language and all stay.  Null and empty texts then count as equal.  Of equal texts the row with
+the largest id stays, of near copies the one with the smallest.  Rows that repeat an id stay or go
+together, and rows without one are never dropped for being a copy of another.  A null source is one
+source.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
