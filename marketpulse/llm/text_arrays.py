@@ -51,7 +51,7 @@ def drawn(rows: DataFrame, label: str, most: int, seed: int) -> DataFrame:
     only these few are ranked, however many rows a label has.
     """
     chance = F.xxhash64("doc_id", F.lit(seed))
-    sliced = rows.withColumn("slice", F.shiftright(chance, 48))
+    sliced = rows.withColumn("slice", F.shiftright(chance, 52))
     before = F.sum("n").over(Window.partitionBy(label).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
     first = (sliced.groupBy(label, "slice").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
              .where(F.col("before") < most).select(label, "slice"))
