@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.text import NUMBER, strict_json
@@ -101,3 +101,26 @@ def latest_per_day(rows: DataFrame) -> DataFrame:
             .select("stock_name", "date", F.col("_w.price").alias("price"),
                     F.col("_w.request_id").alias("request_id"), "n_payloads")
             .transform(with_date_parts))
+
+
+def price_versions(rows: DataFrame) -> DataFrame:
+    """Every price that a stock's day had, each with the time in which it was the current one.
+
+    Downloads count in the order in which they were fetched, whatever order they landed in.  A download that
+    repeats the price before it extends that version; one that returns to an older price starts a new version.
+    """
+    day = Window.partitionBy("stock_name", "date")
+    # Of a download's repeated days the last counts, and of downloads fetched at one time the largest id.
+    listed = (rows.groupBy("stock_name", "date", "fetched_at")
+              .agg(F.max_by(F.struct("price", "request_id"), F.struct("request_id", "pos")).alias("_w"))
+              .select("stock_name", "date", "fetched_at", "_w.price", "_w.request_id"))
+    in_time = day.orderBy("fetched_at")
+    changed = ~F.lag("price").over(in_time).eqNullSafe(F.col("price"))
+    numbered = (listed.withColumn("_changed", changed.cast("int"))
+                .withColumn("version", F.sum("_changed").over(in_time).cast("int")))
+    first = F.struct("fetched_at", "price", "request_id")
+    versions = (numbered.groupBy("stock_name", "date", "version")
+                .agg(F.min_by(first, "fetched_at").alias("_f"), F.count(F.lit(1)).alias("n_downloads")))
+    return versions.select(
+        "stock_name", "date", "version", "_f.price", F.col("_f.fetched_at").alias("valid_from"),
+        F.lead("_f.fetched_at").over(day.orderBy("version")).alias("valid_to"), "_f.request_id", "n_downloads")

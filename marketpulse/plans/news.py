@@ -398,3 +398,27 @@ def feed_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_link(F.col("link")).alias("clean_link"), "link", "news_id", "title", "n_occurrences")
     shared = stories.groupBy("clean_link").agg(F.count(F.lit(1)).alias("n_links")).where("n_links > 1")
     return stories.join(shared, "clean_link").select("clean_link", "link", "news_id", "title", "n_links", "n_occurrences")
+
+
+def missed_mentions(stories: DataFrame, companies: DataFrame) -> DataFrame:
+    """Stories that name a company of the watch list without being tagged with it.
+
+    ``stories`` are tagged stories.  A company is named by its symbol or its full name, in any case.
+    """
+    names = (companies.select("symbol", F.explode(F.array(F.lower("symbol"), F.lower("company_name"))).alias("keyword"))
+             .where(F.col("keyword").rlike(r"[^\p{IsWhite_Space}]")).distinct())
+    found = (feeds.keyword_matches(stories, names).groupBy("news_id", "symbol")
+             .agg(F.sort_array(F.collect_set("keyword")).alias("found_names")))
+    told = found.join(companies.select("symbol", "news_ticker"), "symbol").join(
+        stories.select("news_id", "title", "related_companies"), "news_id")
+    return (told.where(~F.array_contains("related_companies", F.col("news_ticker")))
+            .select("news_id", "symbol", "title", "found_names", (F.size("related_companies") == 0).alias("untagged")))
+
+
+def missed_company_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the alias list lacks, with the stories that show it."""
+    t = Tables(spark, data_dir)
+    # Read for the names and again for the titles: written once to the checkpoint folder.
+    checkpoint_dir(spark)
+    stories = tagged_stories(t.feed_payloads, t.aliases).select("news_id", "title", "description", "related_companies").checkpoint()
+    return missed_mentions(stories, t.watchlist)

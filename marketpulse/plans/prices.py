@@ -54,6 +54,12 @@ def price_history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_prices") >= 2))
 
 
+def price_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stock's day was known to have cost at any time, for backtests that see no later corrections."""
+    t = Tables(spark, data_dir)
+    return prices.price_versions(prices.price_rows(prices.history_cells(t.history_payloads)))
+
+
 def _by_stock() -> Window:
     return Window.partitionBy("stock_name").orderBy("date")
 

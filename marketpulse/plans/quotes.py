@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.text import decimal_text_value, is_positive_decimal_text
@@ -172,3 +172,21 @@ def approx_quote_price_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return (q.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
             .select("symbol", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
                     F.col("_p")[2].alias("p99")))
+
+
+def quote_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between the attempts of a quote request, and how many requests need more than one, per symbol and day."""
+    t = Tables(spark, data_dir)
+    first = F.struct("fetched_at", "payload_id")
+    tries = (t.quote_payloads.groupBy("fetch_id", "attempt").agg(F.min_by(F.struct("fetched_at", "symbol"), first).alias("_a"))
+             .select("fetch_id", "attempt", "_a.fetched_at", "_a.symbol"))
+    request = Window.partitionBy("fetch_id").orderBy("attempt")
+    gap = F.when(F.lead("attempt").over(request) == F.col("attempt") + 1,
+                 F.unix_micros(F.lead("fetched_at").over(request)) - F.unix_micros("fetched_at"))
+    requests = tries.withColumn("_gap", gap).groupBy("fetch_id").agg(
+        F.min_by(F.struct("symbol", utc_day(F.col("fetched_at")).alias("day")), "attempt").alias("_r"),
+        F.max("attempt").alias("_last"), F.count("_gap").alias("_n"), F.sum("_gap").alias("_sum"), F.max("_gap").alias("_max"))
+    retried, gaps = F.count(F.when(F.col("_last") > 1, 1)), F.sum("_n")
+    return requests.groupBy("_r.symbol", "_r.day").agg(
+        F.count(F.lit(1)).alias("n_requests"), retried.alias("n_retried"), (retried / F.count(F.lit(1))).alias("retry_share"),
+        gaps.alias("n_gaps"), F.when(gaps > 0, F.sum("_sum") / gaps / 1e6).alias("avg_gap_s"), (F.max("_max") / 1e6).alias("max_gap_s"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.functions.arrays import ordered_pairs
-from marketpulse.functions.text import prefix_code_points, snippet_with_ellipsis
-from marketpulse.operators import answers, articles, sentiment
+from marketpulse.functions.text import prefix_code_points, snippet_with_ellipsis, strict_json
+from marketpulse.functions.times import utc_day
+from marketpulse.operators import answers, articles, reliability, sentiment
 from marketpulse.schemas import SCORE
 from marketpulse.sources.tables import Tables
 
@@ -109,6 +110,12 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.min("request_id").alias("first_request_id"))
 
 
+def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each classifier says each label when a given label is true, learned from the answers alone."""
+    r = results_frame(Tables(spark, data_dir))
+    return reliability.label_shares(r.where((F.col("status") == sentiment.STATUS_SUCCESS) & F.col("label").isin(*VOCABULARY)), VOCABULARY)
+
+
 # ---------------------------------------------------------------- article text
 
 def article_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +164,12 @@ def scorable_requests(t: Tables, max_text: int | None = None) -> DataFrame:
     return requests_with_text(t, max_text).where("_readable")
 
 
+def scored_requests(t: Tables) -> DataFrame:
+    """The requests that :func:`ensemble_frame` scores, without the cost of their verdicts."""
+    return scorable_requests(t).select("request_id", "url", company_or_default(F.col("company")).alias("company"),
+                                       F.col("requested_at").alias("timestamp"))
+
+
 def classifier_request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classifier input per scorable request and model, cut to the classifier limit."""
     t = Tables(spark, data_dir)
@@ -320,3 +333,28 @@ def llm_answer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(votes, "request_id", "left").select(
         "request_id", "found_in", "llm_label", "llm_confidence", verdict.alias("ensemble_label"),
         F.when(verdict != sentiment.UNKNOWN_LABEL, F.col("llm_label") == verdict).alias("agrees"))
+
+
+def llm_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that the generative model used each day, and those spent on articles that it had answered before."""
+    t = Tables(spark, data_dir)
+    reply = F.try_variant_get(strict_json(F.col("response")), "$", "map<string,variant>")
+
+    def tokens(name: str) -> Column:
+        count = F.col("_reply")[name]
+        return F.when(F.schema_of_variant(count) == "BIGINT", F.try_variant_get(count, "$", "long")).otherwise(0)
+
+    is_text = lambda name: F.schema_of_variant(F.col("_reply")[name]) == "STRING"
+    replies = t.llm_replies.withColumn("_reply", reply).select(
+        "request_id", F.struct("replied_at", "reply_id").alias("at"), F.coalesce(F.col("error").isNull() & is_text("generation"), F.lit(False)).alias("answered"),
+        F.coalesce(tokens("prompt_token_count"), F.lit(0)).alias("prompt"), F.coalesce(tokens("generation_token_count"), F.lit(0)).alias("generated"),
+        F.when(is_text("stop_reason"), F.try_variant_get(F.col("_reply")["stop_reason"], "$", "string") == "length").alias("cut"))
+    asked = t.article_requests.where(~url_missing(F.col("url"))).select("request_id", "url", company_or_default(F.col("company")).alias("company"))
+    # One row for each article and company, however often it was asked for.
+    first = replies.where("answered").join(asked, "request_id").groupBy("url", "company").agg(F.min("at").alias("first"))
+    known = replies.join(asked, "request_id", "left").join(first, ["url", "company"], "left")
+    both = F.col("prompt") + F.col("generated")
+    return known.groupBy(utc_day(F.col("at.replied_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_replies"), F.count(F.when(~F.col("answered"), 1)).alias("n_failed"),
+        F.sum("prompt").alias("prompt_tokens"), F.sum("generated").alias("generation_tokens"),
+        F.count(F.when(F.col("cut"), 1)).alias("n_cut"), F.sum(F.when(F.col("at") > F.col("first"), both).otherwise(0)).alias("repeat_tokens"))

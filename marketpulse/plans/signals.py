@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpulse.functions.times import utc_day
-from marketpulse.operators import ordered, prices, quotes
+from marketpulse.functions.times import seconds_between, utc_day
+from marketpulse.operators import feeds, ordered, prices, quotes
 from marketpulse.plans import news, sentiment
 from marketpulse.plans.prices import daily_returns_frame
 from marketpulse.plans.quotes import daily_close_frame
@@ -242,3 +242,28 @@ def company_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("symbol", "date").agg(*(F.max(c).alias(c) for c in values),
                                               *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counts)).select(
         "symbol", "date", "price", "daily_return", "nse_price", *counts, "avg_score")
+
+
+def pending_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring requests still to be made: each story with each company it names that its article has no verdict for."""
+    t = Tables(spark, data_dir)
+    same = lambda name: F.regexp_replace(F.lower(name), r"^\p{IsWhite_Space}++|\p{IsWhite_Space}++$", "")
+    companies = t.watchlist.select("symbol", F.col("news_ticker").alias("ticker"), "company_name")
+    wanted = (news.tagged_stories(t.feed_payloads, t.aliases)
+              .select("news_id", F.col("link").alias("url"), "first_seen", F.explode("related_companies").alias("ticker"))
+              .join(companies, "ticker").withColumn("_company", same(F.col("company_name"))))
+    done = sentiment.scored_requests(t).select("url", same(F.col("company")).alias("_company")).distinct()
+    return wanted.join(done, ["url", "_company"], "left_anti").select("news_id", "symbol", "url", F.col("company_name").alias("company"), "first_seen")
+
+
+def story_sentiment_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from a story's first retrieval to its article's first verdict; stories without one are the backlog."""
+    t = Tables(spark, data_dir)
+    items = feeds.valid_items(feeds.feed_item_occurrences(t.feed_payloads))
+    polled = items.groupBy("news_id").agg(F.first("link").alias("link"), F.min("retrieved_at").alias("_polled"))
+    stored = t.seen_news.groupBy("news_id").agg(F.min("retrieved_at").alias("_stored"))
+    verdicts = sentiment.scored_requests(t).groupBy(F.col("url").alias("link")).agg(F.min("timestamp").alias("first_verdict"), F.count(F.lit(1)).alias("_n"))
+    first = F.least("_polled", "_stored")
+    return polled.join(stored, "news_id", "left").join(verdicts, "link", "left").select(
+        "news_id", "link", first.alias("first_retrieved"), "first_verdict",
+        (seconds_between(F.col("first_verdict"), first) / 3600).alias("lead_hours"), F.coalesce("_n", F.lit(0)).alias("n_verdicts"))
