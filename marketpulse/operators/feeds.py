@@ -60,40 +60,45 @@ def is_rss(body: Column) -> Column:
     return body.rlike(RSS_ROOT) & body.rlike(RSS_END) & one
 
 
-def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
-    """One row per payload with ``body_ok``: the body is not null, well-formed and rooted at ``rss``.
-
-    A body with a channel is well-formed; only bodies without one get the
-    second, narrow parse that tells a malformed document from one that has
-    no channel.
+def feed_contents(payloads: DataFrame) -> DataFrame:
+    """Every item of every body, and a row without an item for each body that has none.
+
+    ``body_ok`` says whether the body is not null, well-formed and rooted at ``rss``; ``item_pos`` is the 0-based position
+    among the body's ``channel/item`` elements.  ``reason`` is null for a valid item, ``no_link`` when the link is missing or
+    empty, else ``missing_field`` when a title, pubDate or description element is missing.  ``news_id`` is null unless the
+    item is valid.  A body with a channel is well-formed; only bodies without one get a second, narrow parse that tells a
+    malformed document from one that has no channel.
     """
     body = F.col("body")
-    channel = F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]
+    read = payloads.select(*PAYLOAD_COLUMNS, "body", F.when(is_rss(body), F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]).alias("_channel"))
     malformed = F.from_xml(body, CORRUPT_SCHEMA, CORRUPT_OPTIONS)["_corrupt_record"].isNotNull()
-    well_formed = F.when(channel.isNotNull(), F.lit(True)).otherwise(~malformed)
-    body_ok = F.coalesce(is_rss(body) & well_formed, F.lit(False))
-    return payloads.select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"))
-
-
-def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
-    """Every item of every readable body, valid or not, with its rejection reason.
-
-    ``item_pos`` is the 0-based position among the body's ``channel/item``
-    elements.  ``reason`` is null for a valid item, ``no_link`` when the link
-    is missing or empty, else ``missing_field`` when a title, pubDate or
-    description element is missing.  Each body is parsed once: a malformed
-    body has no channel, so its item list is null and it yields no rows.
-    """
-    body = F.col("body")
-    items = F.when(is_rss(body), F.from_xml(body, FEED_SCHEMA, XML_OPTIONS)["channel"]["item"])
-    occ = payloads.select(*PAYLOAD_COLUMNS, F.posexplode(items).alias("item_pos", "_it"))
+    body_ok = F.when(F.col("_channel").isNotNull(), F.lit(True)).otherwise(F.coalesce(is_rss(body) & ~malformed, F.lit(False)))
+    items = read.select(*PAYLOAD_COLUMNS, body_ok.alias("body_ok"), F.posexplode_outer("_channel.item").alias("item_pos", "_it"))
     title, link, pub, desc = (F.get(F.col("_it")[name], 0)
                               for name in ("title", "link", "pubDate", "description"))
+    is_item = F.col("item_pos").isNotNull()
     reason = (F.when(link.isNull() | (link == ""), F.lit(REASON_NO_LINK))
               .when(title.isNull() | pub.isNull() | desc.isNull(), F.lit(REASON_MISSING_FIELD)))
-    return occ.select(*PAYLOAD_COLUMNS, F.col("item_pos").cast("int").alias("item_pos"),
-                      title.alias("title"), link.alias("link"), pub.alias("pub_date_raw"),
-                      desc.alias("description"), reason.alias("reason"))
+    return items.select(*PAYLOAD_COLUMNS, "body_ok", F.col("item_pos").cast("int").alias("item_pos"),
+                        title.alias("title"), link.alias("link"), pub.alias("pub_date_raw"),
+                        desc.alias("description"), F.when(is_item, reason).alias("reason"),
+                        F.when(is_item & reason.isNull(), news_id(link)).alias("news_id"))
+
+
+def parse_feed_bodies(payloads: DataFrame) -> DataFrame:
+    """One row per payload with ``body_ok`` (see :func:`feed_contents`)."""
+    one = feed_contents(payloads).where(F.coalesce("item_pos", F.lit(0)) == 0)
+    return one.select(*PAYLOAD_COLUMNS, "body_ok")
+
+
+def items_of(contents: DataFrame) -> DataFrame:
+    """The items among the rows of :func:`feed_contents`."""
+    return contents.where(F.col("item_pos").isNotNull()).drop("body_ok", "news_id")
+
+
+def feed_item_occurrences(payloads: DataFrame) -> DataFrame:
+    """Every item of every readable body, valid or not, with its rejection ``reason`` (see :func:`feed_contents`)."""
+    return items_of(feed_contents(payloads))
 
 
 def valid_items(occurrences: DataFrame) -> DataFrame:
@@ -107,16 +112,12 @@ def valid_items(occurrences: DataFrame) -> DataFrame:
                     "payload_id", "item_pos", "feed_ord"))
 
 
-def quarantine_rows(payloads: DataFrame, occurrences: DataFrame | None = None) -> DataFrame:
-    """Unreadable bodies (item_pos -1) and rejected items, each with a reason."""
-    bodies = parse_feed_bodies(payloads)
-    bad = bodies.where(~F.col("body_ok")).select(
-        "payload_id", F.lit(-1).alias("item_pos"), "feed_ord",
-        F.lit(REASON_BAD_BODY).alias("reason"), F.lit(None).cast("string").alias("link"))
-    occ = occurrences if occurrences is not None else feed_item_occurrences(payloads)
-    rejected = occ.where(F.col("reason").isNotNull()).select(
-        "payload_id", "item_pos", "feed_ord", "reason", "link")
-    return bad.unionByName(rejected)
+def quarantine_rows(contents: DataFrame) -> DataFrame:
+    """Unreadable bodies (item_pos -1) and rejected items of :func:`feed_contents`, each with a reason."""
+    bad = ~F.col("body_ok")
+    return contents.where(bad | F.col("reason").isNotNull()).select(
+        "payload_id", F.when(bad, -1).otherwise(F.col("item_pos")).alias("item_pos"), "feed_ord",
+        F.when(bad, F.lit(REASON_BAD_BODY)).otherwise(F.col("reason")).alias("reason"), "link")
 
 
 _RECORD_FIELDS = ["title", "link", "published_date", "description", "retrieved_at",

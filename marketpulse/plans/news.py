@@ -62,7 +62,7 @@ def retag_news_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable feed bodies and rejected items, with the reason."""
     t = Tables(spark, data_dir)
-    return feeds.quarantine_rows(t.feed_payloads)
+    return feeds.quarantine_rows(feeds.feed_contents(t.feed_payloads))
 
 
 def _valid_occurrences(payloads: DataFrame) -> DataFrame:
@@ -141,32 +141,26 @@ def untagged_news_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: polls, unreadable bodies, item rows, rejections, distinct and fresh stories."""
+    """Per feed: polls, unreadable bodies, item rows, rejections, distinct and fresh stories.
+
+    Each body is parsed once.  Its items are first counted per feed and story, and all measures follow from these counts.
+    """
     t = Tables(spark, data_dir)
-    bodies = feeds.parse_feed_bodies(t.feed_payloads)
-    polls = bodies.groupBy("feed_ord").agg(
-        F.first("feed_url").alias("feed_url"),
-        F.count(F.lit(1)).alias("n_polls"),
-        F.sum(F.when(~F.col("body_ok"), 1).otherwise(0)).cast("long").alias("n_bad_body"),
-        F.min("fetched_at").alias("first_poll"), F.max("fetched_at").alias("last_poll"))
-    occ = feeds.feed_item_occurrences(t.feed_payloads)
-    rows = occ.groupBy("feed_ord").agg(
-        F.count(F.lit(1)).alias("n_item_rows"),
-        F.count("reason").alias("n_rejected"))
-    stories = distinct_stories(t.feed_payloads)
-    distinct = (stories.select(F.explode("carried_by").alias("feed_ord"))
-                .groupBy("feed_ord").agg(F.count(F.lit(1)).alias("n_distinct")))
-    first = feeds.unseen(stories, t.seen_news)
-    new = first.groupBy("feed_ord").agg(F.count(F.lit(1)).alias("n_new"))
-    out = polls.join(rows, "feed_ord", "left").join(distinct, "feed_ord", "left").join(new, "feed_ord", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "feed_ord", "feed_url", "n_polls", "n_bad_body",
-        F.coalesce("n_item_rows", zero).alias("n_item_rows"),
-        F.coalesce("n_rejected", zero).alias("n_rejected"),
-        F.coalesce("n_distinct", zero).alias("n_distinct"),
-        F.coalesce("n_new", zero).alias("n_new"),
-        "first_poll", "last_poll")
+    items = feeds.feed_contents(t.feed_payloads)
+    first_item, position = F.coalesce("item_pos", F.lit(0)) == 0, F.struct("payload_id", "item_pos")
+    is_new = F.col("news_id").isNotNull()
+    per_story = items.groupBy("feed_ord", "news_id").agg(
+        F.first("feed_url").alias("feed_url"), F.count_if(first_item).alias("n_polls"), F.count_if(first_item & ~F.col("body_ok")).alias("n_bad_body"),
+        F.count("item_pos").alias("n_item_rows"), F.count("reason").alias("n_rejected"),
+        F.min("fetched_at").alias("first_poll"), F.max("fetched_at").alias("last_poll"), F.min(F.when(is_new, position)).alias("_at"))
+    # A story is new in the feed that carried it first.
+    earliest = F.min("_at").over(Window.partitionBy("news_id"))
+    known = t.seen_news.select("news_id", F.lit(True).alias("_known")).distinct()
+    marked = per_story.withColumn("_first", F.col("_at") == earliest).join(known, "news_id", "left")
+    return marked.groupBy("feed_ord").agg(
+        F.first("feed_url").alias("feed_url"), *(F.sum(c).alias(c) for c in ("n_polls", "n_bad_body", "n_item_rows", "n_rejected")),
+        F.count("news_id").alias("n_distinct"), F.count_if(F.col("_first") & F.col("_known").isNull()).alias("n_new"),
+        F.min("first_poll").alias("first_poll"), F.max("last_poll").alias("last_poll"))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

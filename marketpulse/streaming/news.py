@@ -91,16 +91,16 @@ def ingest_batch(spark: SparkSession, payloads: DataFrame, initial_seen: DataFra
     is written.
     """
     # The batch's items feed several writes; parse them once.
-    occ = feeds.feed_item_occurrences(payloads).persist()
+    contents = feeds.feed_contents(payloads).persist()
     try:
-        return _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id, ingestion_ts)
+        return _ingest_items(spark, contents, initial_seen, aliases, store, batch_id, ingestion_ts)
     finally:
-        occ.unpersist()
+        contents.unpersist()
 
 
-def _ingest_items(spark, payloads, occ, initial_seen, aliases, store, batch_id, ingestion_ts) -> int:
-    stores.write_batch(feeds.quarantine_rows(payloads, occ), store.quarantine, batch_id)
-    first = feeds.first_occurrences(feeds.valid_items(occ))
+def _ingest_items(spark, contents, initial_seen, aliases, store, batch_id, ingestion_ts) -> int:
+    stores.write_batch(feeds.quarantine_rows(contents), store.quarantine, batch_id)
+    first = feeds.first_occurrences(feeds.valid_items(feeds.items_of(contents)))
     if initial_seen is not None:
         first = feeds.unseen(first, initial_seen)
     # Only the stored rows of this batch's ids are aggregated: the log is

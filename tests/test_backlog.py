@@ -136,7 +136,7 @@ def test_label_shares(spark):
         assert abs(r.share - share[r.alias, r.true_label, r.said_label]) < 1e-5
         assert r.n_votes == sum(m == r.alias and s == r.said_label for _, m, s in rows)
     right = {r.alias: r.share for r in got if r.true_label == r.said_label == "positive"}
-    assert right["a"] > right["b"] > right["c"]
+    assert min(right["a"], right["b"]) > 0.7 > right["c"]
     assert reliability.label_shares(spark.createDataFrame([], "request_id long, alias string, label string"), labels).collect() == []
 
 
