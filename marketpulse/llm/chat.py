@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import short_batches, stored
+from marketpulse.llm.storage import stored
+from marketpulse.session import short_batches
 
 #: Strings that control a chat, with any backslashes before their last sign.
 CONTROL = re.compile(r"(</?s|\[/?INST)(\\*)([>\]])")

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import shipped, short_batches, sized, stored
+from marketpulse.llm.storage import shipped, sized, stored
 from marketpulse.llm.text_arrays import code_points, drawn
+from marketpulse.session import short_batches
 from marketpulse.sources.tables import read_table
 
 ORDER = 4

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import short_batches
+from marketpulse.session import short_batches
 from marketpulse.sources.tables import read_table
 
 #: Stands for a space in pieces.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.components import component_roots
-from marketpulse.llm.storage import short_batches, sized, stored
+from marketpulse.llm.storage import sized, stored
+from marketpulse.session import short_batches
 from marketpulse.sources.tables import read_table
 
 SHINGLE_WORDS = 3

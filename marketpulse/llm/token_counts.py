@@ -15,7 +15,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import shipped, short_batches
+from marketpulse.llm.storage import shipped
+from marketpulse.session import short_batches
 from marketpulse.sources.tables import read_table
 
 #: Marks the start of a word in the vocabulary's pieces.

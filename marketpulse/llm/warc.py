@@ -20,7 +20,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import run_folder, short_batches, sized, stored
+from marketpulse.llm.storage import run_folder, sized, stored
+from marketpulse.session import short_batches
 from marketpulse.sources.tables import read_table
 
 #: Compressed bytes after which a file is full.

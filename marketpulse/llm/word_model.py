@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.language_id import is_held_out
-from marketpulse.llm.storage import local_path, run_folder, short_batches
+from marketpulse.llm.storage import local_path, run_folder
+from marketpulse.session import short_batches
 from marketpulse.sources.tables import read_table
 
 #: Words of the longest runs; all but the last of them are the context of the last.

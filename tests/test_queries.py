@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import datetime as dt
 import json
 import os
@@ -165,6 +166,16 @@ def test_article_text_cases(html, text):
     assert articles.extract_text(html)[1] == text
 
 
+def test_page_trees_are_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        assert articles.extract_text("<article><div><p>A<b>B</b></p></div></article>")[1] == "AB"
+        assert not any(isinstance(o, articles._Node) for o in gc.get_objects())
+    finally:
+        gc.enable()
+
+
 def _vote(spark, rows):
     schema = "model_ord int, alias string, label string, score decimal(5,4), confidence string, model string, " \
              "status string, error string, raw_response string"
