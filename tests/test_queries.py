@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 import datetime as dt
+import gc
 import json
 import os
 import re
@@ -166,6 +166,12 @@ def test_article_text_cases(html, text):
     assert articles.extract_text(html)[1] == text
 
 
+def test_requested_pages_come_in_short_batches(spark, sf0001):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    assert sentiment.ensemble_sentiment(spark, sf0001).columns == sentiment.ENSEMBLE_COLUMNS
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 500
+
+
 def test_page_trees_are_freed_at_once():
     gc.collect()
     gc.disable()
